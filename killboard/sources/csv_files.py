@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from killboard import config as C
+from killboard.functions.text import double_text
+from killboard.sources.files import rename_partition_files
 
 _LOG_CSV_OPTIONS = {
     "header": "false",
@@ -62,32 +64,15 @@ def write_daily_board_csvs(spark: SparkSession, boards: DataFrame, path: str) ->
 
     Spark writes one part file per date (each date's board is one task,
     a few thousand rows), then each part file is renamed to its date's
-    name with the Hadoop file system API; only folders this call made are
-    removed afterwards.
+    name; only the staging folder this call made is removed afterwards.
     """
-    from killboard.functions.text import double_text
-
     staged = f"{path.rstrip('/')}/_staging"
     (boards.select(F.date_format("board_date", "yyyyMMdd").alias("day"),
                    F.col("operator_id").cast("string").alias("operator_id"), "match_id",
                    double_text("nb_kills").alias("nb_kills"))
      .repartition("day").sortWithinPartitions("operator_id", F.desc("nb_kills"))
      .write.mode("overwrite").option("header", "true").partitionBy("day").csv(staged))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    staged_path = jvm.org.apache.hadoop.fs.Path(staged)
-    fs = staged_path.getFileSystem(conf)
-    for day_dir in fs.listStatus(staged_path):
-        name = day_dir.getPath().getName()
-        if not name.startswith("day="):
-            continue
-        parts = [s.getPath() for s in fs.listStatus(day_dir.getPath())
-                 if s.getPath().getName().startswith("part-")]
-        for i, part in enumerate(parts):
-            suffix = "" if i == 0 else f"-{i}"
-            target = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name[4:]}{suffix}.csv")
-            fs.rename(part, target)
-    fs.delete(staged_path, True)
+    rename_partition_files(spark, staged, "day", path, lambda day: f"{day}.csv")
 
 
 def read_daily_board_csvs(spark: SparkSession, path: str) -> DataFrame:
