@@ -17,16 +17,19 @@ from killboard import config as C
 from killboard.functions.text import double_text
 from killboard.sources.files import rename_partition_files
 
-_LOG_CSV_OPTIONS = {
+_LOG_CSV_COMMON = {
     "header": "false",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
 }
+# An empty string is written as "".  On reading, a quoted empty field first
+# becomes a marker (an unquoted empty one is null) and the marker becomes "".
+_EMPTY_MARKER = "\u0000"
+_LOG_CSV_WRITE = {**_LOG_CSV_COMMON, "emptyValue": '""'}
+_LOG_CSV_READ = {**_LOG_CSV_COMMON, "emptyValue": _EMPTY_MARKER, "multiLine": "true"}
 
 
 def write_log_csv(log: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -38,7 +41,7 @@ def write_log_csv(log: DataFrame, path: str, mode: str = "overwrite") -> None:
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
     (log.select(*C.LOG_COLUMNS, "log_date")
-     .write.mode(mode).options(**_LOG_CSV_OPTIONS).partitionBy("log_date").csv(path))
+     .write.mode(mode).options(**_LOG_CSV_WRITE).partitionBy("log_date").csv(path))
 
 
 def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -48,8 +51,12 @@ def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
     inside quotes, which is why the reader runs in multi-line mode.
     """
     schema = T.StructType(C.LOG_LINE_SCHEMA.fields + [T.StructField("log_date", T.DateType())])
-    return (spark.read.schema(schema).options(**_LOG_CSV_OPTIONS).csv(path)
-            .select("log_date", *C.LOG_COLUMNS))
+    df = spark.read.schema(schema).options(**_LOG_CSV_READ).csv(path)
+
+    def restore(c: str):
+        return F.when(F.col(c) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c)
+    return df.select("log_date", restore("player_id"), restore("match_id"), "operator_id",
+                     "nb_kills")
 
 
 _BOARD_CSV_SCHEMA = T.StructType([
