@@ -307,3 +307,89 @@ def rerun_days_replace_boards_job(spark: SparkSession, root: str,
     store = _seeded_store(spark, root, "rerun")
     log, rules = T.read_match_log(spark, root), T.load_rules(spark, root)
     return rerun_days(log, rules, store, days)
+
+
+def last_seven_days_job(spark: SparkSession, root: str,
+                        as_of: dt.date = C.DEFAULT_DAY) -> DataFrame:
+    """The 7 latest stored operator board dates up to ``as_of`` (all if fewer)."""
+    dates = (T.read_operator_board_history(spark, root)
+             .where(F.col("board_date") <= F.lit(as_of)).select("board_date").distinct())
+    return dates.orderBy(F.desc("board_date")).limit(C.ROLLING_DAYS)
+
+
+def merge_operator_top_100_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every current stored operator board pooled, the 100 best entries per operator."""
+    return L.merge_operator_boards(S.current_versions(T.read_operator_board_history(spark, root)))
+
+
+def merge_match_top_10_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every current stored match board pooled, the 10 best entries."""
+    return L.merge_match_boards(S.current_versions(T.read_match_board_history(spark, root)))
+
+
+def collect_operator_matches(board: DataFrame) -> DataFrame:
+    """Each operator's board entries gathered into one list in rank order.
+
+    A list holds at most the board size, so the gathering is bounded.
+    """
+    return board.groupBy("operator_id").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "match_id", "nb_kills"))).alias("matches"))
+
+
+def collect_operator_matches_job(spark: SparkSession, root: str,
+                                 as_of: dt.date = C.DEFAULT_DAY) -> DataFrame:
+    """The rolling operator board as one ordered list of entries per operator."""
+    current = history_current(T.read_operator_board_history(spark, root), as_of)
+    return collect_operator_matches(rolling_operator_board(current, as_of))
+
+
+def operator_report_job(spark: SparkSession, root: str,
+                        as_of: dt.date = C.DEFAULT_DAY) -> DataFrame:
+    """Write the rolling operator report; return its lines with their operator."""
+    current = history_current(T.read_operator_board_history(spark, root), as_of)
+    lines = reports.operator_report_lines(rolling_operator_board(current, as_of))
+    reports.write_report(lines, scratch_dir(spark, "operator-report"))
+    return lines.select(F.col("order").cast("smallint").alias("operator_id"),
+                        F.col("value").alias("line"))
+
+
+def match_report_job(spark: SparkSession, root: str,
+                     as_of: dt.date = C.DEFAULT_DAY) -> DataFrame:
+    """Write the rolling match report; return its lines with their rank."""
+    current = history_current(T.read_match_board_history(spark, root), as_of)
+    lines = reports.match_report_lines(rolling_match_board(current, as_of))
+    reports.write_report(lines, scratch_dir(spark, "match-report"))
+    return lines.select(F.col("order").cast("int").alias("rank"), F.col("value").alias("line"))
+
+
+def write_daily_results(spark: SparkSession, operator_boards: DataFrame,
+                        match_boards: DataFrame, path: str) -> tuple[str, str]:
+    """Store both boards as headered ``YYYYMMDD.csv`` files, one per date and board.
+
+    Returns the two folders (``operator_top_100`` and ``match_top_10``).
+    """
+    ops, matches = f"{path}/operator_top_100", f"{path}/match_top_10"
+    csv_files.write_daily_board_csvs(spark, operator_boards, ops, "operator")
+    csv_files.write_daily_board_csvs(spark, match_boards, matches, "match")
+    return ops, matches
+
+
+def read_daily_results(spark: SparkSession, ops_path: str, matches_path: str) -> DataFrame:
+    """Both boards' dated CSV files as one table of entries."""
+    ops = csv_files.read_daily_board_csvs(spark, ops_path, "operator")
+    matches = csv_files.read_daily_board_csvs(spark, matches_path, "match")
+    return (ops.select(F.lit("operator").alias("board"), "board_date", "operator_id", "match_id",
+                       "nb_kills")
+            .unionByName(matches.select(
+                F.lit("match").alias("board"), "board_date",
+                F.lit(None).cast("smallint").alias("operator_id"), "match_id",
+                F.col("nb_kills").cast("double").alias("nb_kills"))))
+
+
+def write_daily_results_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the current stored boards as dated CSV files and read them back."""
+    ops, matches = write_daily_results(
+        spark, S.current_versions(T.read_operator_board_history(spark, root)),
+        S.current_versions(T.read_match_board_history(spark, root)),
+        scratch_dir(spark, "daily-results"))
+    return read_daily_results(spark, ops, matches)

@@ -165,3 +165,29 @@ SELECT 'operator' AS board, operator_id, rank, match_id, nb_kills::DOUBLE AS nb_
 FROM op_roll
 UNION ALL
 SELECT 'match', NULL::SMALLINT, rank, match_id, nb_kills::DOUBLE, board_date FROM m_roll"""
+
+LAST_SEVEN_DAYS_SQL = """
+SELECT DISTINCT board_date FROM operator_board_history WHERE board_date <= DATE '2024-10-27'
+ORDER BY board_date DESC LIMIT 7"""
+
+MERGE_OPERATOR_TOP_100_SQL = _rolling_operator(
+    CURRENT_OPERATOR_BOARDS_SQL, f"SELECT board_date FROM ({CURRENT_OPERATOR_BOARDS_SQL})")
+
+MERGE_MATCH_TOP_10_SQL = _rolling_match(
+    CURRENT_MATCH_BOARDS_SQL, f"SELECT board_date FROM ({CURRENT_MATCH_BOARDS_SQL})")
+
+MATCH_REPORT_SQL = f"""
+SELECT rank, match_id || ':' || nb_kills::VARCHAR AS line FROM ({ROLLING_MATCH_TOP_10_SQL})"""
+
+OPERATOR_REPORT_SQL = f"""
+SELECT operator_id, operator_id::VARCHAR || '|' ||
+       string_agg(match_id || ':' || CASE WHEN nb_kills = floor(nb_kills)
+                                     THEN printf('%.1f', nb_kills) ELSE nb_kills::VARCHAR END,
+                  ',' ORDER BY rank) AS line
+FROM ({ROLLING_OPERATOR_TOP_100_SQL}) GROUP BY operator_id"""
+
+WRITE_DAILY_RESULTS_SQL = f"""
+SELECT 'operator' AS board, board_date, operator_id, match_id, nb_kills::DOUBLE AS nb_kills
+FROM ({CURRENT_OPERATOR_BOARDS_SQL})
+UNION ALL
+SELECT 'match', board_date, NULL::SMALLINT, match_id, nb_kills::DOUBLE FROM ({CURRENT_MATCH_BOARDS_SQL})"""

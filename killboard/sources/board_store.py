@@ -50,23 +50,31 @@ class BoardStore:
     def _day_path(self, board: str, day: dt.date) -> str:
         return f"{self.path(board)}/board_date={day.isoformat()}"
 
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
     def read(self, board: str) -> DataFrame:
         """Current stored rows; ``board_date`` comes from the folder names.
 
         Rows with a null ``match_id`` only mark a day stored as empty and
-        are left out.
+        are left out.  A board never stored reads as an empty table.
         """
-        return (self.spark.read.schema(_SCHEMAS[board]).parquet(self.path(board))
+        schema = _SCHEMAS[board]
+        if not self._exists(self.path(board)):
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).parquet(self.path(board))
                 .where(F.col("match_id").isNotNull()))
 
     def create(self, operator_rows: DataFrame | None = None,
                match_rows: DataFrame | None = None) -> "BoardStore":
-        """Write the store afresh, from resolved current rows or empty."""
+        """Start the store from resolved current rows; a board without rows
+        is left unwritten until its first day is stored."""
         for board, rows in ((OPERATOR, operator_rows), (MATCH, match_rows)):
-            schema = _SCHEMAS[board]
             if rows is None:
-                rows = self.spark.createDataFrame([], schema)
-            (rows.select(*schema.fieldNames()).repartition("board_date")
+                continue
+            (rows.select(*_SCHEMAS[board].fieldNames()).repartition("board_date")
              .write.mode("overwrite").partitionBy("board_date").parquet(self.path(board)))
         return self
 

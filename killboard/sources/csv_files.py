@@ -59,34 +59,49 @@ def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
                      "nb_kills")
 
 
-_BOARD_CSV_SCHEMA = T.StructType([
-    T.StructField("operator_id", T.ShortType()),
-    T.StructField("match_id", T.StringType()),
-    T.StructField("nb_kills", T.DoubleType()),
-])
+# Columns of each stored board's CSV file, in file order.
+_BOARD_CSV_SCHEMAS = {
+    "operator": T.StructType([
+        T.StructField("operator_id", T.ShortType()),
+        T.StructField("match_id", T.StringType()),
+        T.StructField("nb_kills", T.DoubleType()),
+    ]),
+    "match": T.StructType([
+        T.StructField("match_id", T.StringType()),
+        T.StructField("nb_kills", T.LongType()),
+    ]),
+}
 
 
-def write_daily_board_csvs(spark: SparkSession, boards: DataFrame, path: str) -> None:
+def write_daily_board_csvs(spark: SparkSession, boards: DataFrame, path: str,
+                           board: str = "operator") -> None:
     """One headered ``YYYYMMDD.csv`` file per board date under ``path``.
 
     Spark writes one part file per date (each date's board is one task,
     a few thousand rows), then each part file is renamed to its date's
     name; only the staging folder this call made is removed afterwards.
+    Operator scores are written as the shortest decimal that reads back to
+    the same double; match scores as integers.
     """
     staged = f"{path.rstrip('/')}/_staging"
-    (boards.select(F.date_format("board_date", "yyyyMMdd").alias("day"),
-                   F.col("operator_id").cast("string").alias("operator_id"), "match_id",
-                   double_text("nb_kills").alias("nb_kills"))
-     .repartition("day").sortWithinPartitions("operator_id", F.desc("nb_kills"))
+    if board == "operator":
+        cols = [F.col("operator_id").cast("string").alias("operator_id"), "match_id",
+                double_text("nb_kills").alias("nb_kills")]
+        order = ["operator_id", F.desc("nb_kills")]
+    else:
+        cols = ["match_id", F.col("nb_kills").cast("long").cast("string").alias("nb_kills")]
+        order = [F.desc(F.col("nb_kills").cast("long"))]
+    (boards.select(F.date_format("board_date", "yyyyMMdd").alias("day"), *cols)
+     .repartition("day").sortWithinPartitions(*order)
      .write.mode("overwrite").option("header", "true").partitionBy("day").csv(staged))
     rename_partition_files(spark, staged, "day", path, lambda day: f"{day}.csv")
 
 
-def read_daily_board_csvs(spark: SparkSession, path: str) -> DataFrame:
+def read_daily_board_csvs(spark: SparkSession, path: str, board: str = "operator") -> DataFrame:
     """Read ``YYYYMMDD.csv`` board files with a declared schema; the date comes
-    from each file's name."""
-    df = (spark.read.schema(_BOARD_CSV_SCHEMA).option("header", "true")
+    from each file's name, and a header that does not match the schema fails."""
+    schema = _BOARD_CSV_SCHEMAS[board]
+    df = (spark.read.schema(schema).option("header", "true")
           .option("enforceSchema", "false").csv(f"{path.rstrip('/')}/*.csv"))
     day = F.regexp_extract(F.col("_metadata.file_name"), r"^(\d{8})", 1)
-    return df.select(F.to_date(day, "yyyyMMdd").alias("board_date"), "operator_id", "match_id",
-                     "nb_kills")
+    return df.select(F.to_date(day, "yyyyMMdd").alias("board_date"), *schema.fieldNames())
