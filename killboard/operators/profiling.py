@@ -102,16 +102,23 @@ def preview_log(valid: DataFrame, n: int = 5) -> DataFrame:
     return valid.limit(n)
 
 
+def _entry(section: str, key, value):
+    key_col = key if not isinstance(key, str) else F.lit(key)
+    return F.struct(F.lit(section).alias("section"), key_col.cast("string").alias("key"),
+                    value.cast("double").alias("value"))
+
+
 def profile_log(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The whole profile in one pass over the log, as (section, key, value) rows.
 
-    One aggregation with grouping sets over the raw log computes the
-    overall counts and null counts, and the per-operator, per-kill-value,
-    per-match and per-player counts of valid rows.  Only the much smaller
-    grouped result is read again for the match-size distribution.
+    One aggregation with grouping sets over the raw log gives the overall
+    counts and null counts, and the valid rows per operator, kill value,
+    match and player; each of its rows turns into its section's entries.
+    A second, much smaller grouping over the per-match and per-player rows
+    gives the distinct counts and the match-size histogram and statistics.
+    Both read the same aggregate, whose exchange Spark plans once.
     """
-    valid = V.is_valid(rules)
-    flagged = raw.withColumn("_valid", valid.cast("int"))
+    flagged = raw.withColumn("_valid", V.is_valid(rules).cast("int"))
     grouped = flagged.groupingSets(
         [[], ["operator_id"], ["nb_kills"], ["match_id"], ["player_id"]],
         "operator_id", "nb_kills", "match_id", "player_id",
@@ -121,44 +128,37 @@ def profile_log(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
         F.sum("_valid").alias("valid_rows"),
         F.sum(F.when(F.col("_valid") == 1, F.col("nb_kills"))).alias("valid_kills"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in LOG_FIELDS],
-    ).persist()
+    )
     # grouping_id bits follow the grouping columns: operator, kills, match, player.
     gid_total, gid_op, gid_kills, gid_match, gid_player = 15, 7, 11, 13, 14
-
-    total = grouped.where(F.col("gid") == gid_total)
-    sections = [
-        total.select(F.lit("shape").alias("section"), F.lit("raw_rows").alias("key"),
-                     F.col("raw_rows").cast("double").alias("value")),
-        total.select(F.lit("shape"), F.lit("valid_rows"), F.col("valid_rows").cast("double")),
-        total.select(F.lit("shape"), F.lit("n_columns"), F.lit(float(len(raw.columns)))),
-    ]
-    for c in LOG_FIELDS:
-        sections.append(total.select(F.lit("null_count"), F.lit(c),
-                                     F.col(f"null_{c}").cast("double")))
-    ops = grouped.where((F.col("gid") == gid_op) & (F.col("valid_rows") > 0))
-    sections.append(ops.select(F.lit("operator_rows"), F.col("operator_id").cast("string"),
-                               F.col("valid_rows").cast("double")))
-    sections.append(ops.select(F.lit("operator_mean_kills"), F.col("operator_id").cast("string"),
-                               (F.col("valid_kills") / F.col("valid_rows")).cast("double")))
-    kills = grouped.where((F.col("gid") == gid_kills) & (F.col("valid_rows") > 0))
-    sections.append(kills.select(F.lit("kill_histogram"), F.col("nb_kills").cast("string"),
-                                 F.col("valid_rows").cast("double")))
-    matches = grouped.where((F.col("gid") == gid_match) & (F.col("valid_rows") > 0))
-    players = grouped.where((F.col("gid") == gid_player) & (F.col("valid_rows") > 0))
-    sections.append(matches.agg(F.count(F.lit(1))).select(
-        F.lit("distinct_counts"), F.lit("n_matches"), F.col("count(1)").cast("double")))
-    sections.append(players.agg(F.count(F.lit(1))).select(
-        F.lit("distinct_counts"), F.lit("n_players"), F.col("count(1)").cast("double")))
-    sizes = matches.select(F.col("valid_rows").alias("n_rows"))
-    sections.append(sizes.groupBy("n_rows").count().select(
-        F.lit("match_size_histogram"), F.col("n_rows").cast("string"),
-        F.col("count").cast("double")))
-    stats = sizes.agg(F.avg("n_rows").alias("mean"), F.stddev_samp("n_rows").alias("std"),
-                      F.min("n_rows").alias("min"), F.max("n_rows").alias("max"))
-    for name in ("mean", "std", "min", "max"):
-        sections.append(stats.select(F.lit("match_size_stats"), F.lit(f"{name}_rows"),
-                                     F.col(name).cast("double")))
-    out = sections[0]
-    for s in sections[1:]:
-        out = out.unionAll(s.toDF(*out.columns))
-    return out
+    gid, valid_rows = F.col("gid"), F.col("valid_rows")
+    total_entries = F.array(
+        _entry("shape", "raw_rows", F.col("raw_rows")),
+        _entry("shape", "valid_rows", valid_rows),
+        _entry("shape", "n_columns", F.lit(len(raw.columns))),
+        *[_entry("null_count", c, F.col(f"null_{c}")) for c in LOG_FIELDS])
+    op_entries = F.array(
+        _entry("operator_rows", F.col("operator_id"), valid_rows),
+        _entry("operator_mean_kills", F.col("operator_id"), F.col("valid_kills") / valid_rows))
+    kill_entries = F.array(_entry("kill_histogram", F.col("nb_kills"), valid_rows))
+    first = grouped.where((gid == gid_total) | ((gid.isin(gid_op, gid_kills)) & (valid_rows > 0)))
+    first = first.select(F.explode(
+        F.when(gid == gid_total, total_entries).when(gid == gid_op, op_entries)
+        .otherwise(kill_entries)).alias("e"))
+
+    sizes = (grouped.where(gid.isin(gid_match, gid_player) & (valid_rows > 0))
+             .select("gid", valid_rows.alias("n")))
+    second = sizes.groupingSets([["gid", "n"], ["gid"]], "gid", "n").agg(
+        F.grouping_id().alias("level"), F.count(F.lit(1)).alias("c"), F.avg("n").alias("mean"),
+        F.stddev_samp("n").alias("std"), F.min("n").alias("min"), F.max("n").alias("max"))
+    per_size = (gid == gid_match) & (F.col("level") == 0)
+    match_totals = (gid == gid_match) & (F.col("level") == 1)
+    player_totals = (gid == gid_player) & (F.col("level") == 1)
+    second = second.where(per_size | match_totals | player_totals).select(F.explode(
+        F.when(per_size, F.array(_entry("match_size_histogram", F.col("n"), F.col("c"))))
+        .when(match_totals, F.array(
+            _entry("distinct_counts", "n_matches", F.col("c")),
+            *[_entry("match_size_stats", f"{m}_rows", F.col(m))
+              for m in ("mean", "std", "min", "max")]))
+        .otherwise(F.array(_entry("distinct_counts", "n_players", F.col("c"))))).alias("e"))
+    return first.unionAll(second).select("e.section", "e.key", "e.value")

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,11 +70,20 @@ def store_daily_boards(store: S.BoardStore, valid: DataFrame,
                        days: Iterable[dt.date] = ()) -> None:
     """Compute and store both boards of every date in ``valid``.
 
-    Dates listed in ``days`` are replaced even when they have no valid row.
+    Both boards read the same validated rows, so the five columns they use
+    are kept (memory, then local disk) while the two writes run, and the
+    log is scanned and validated once; a lost executor's share is rebuilt
+    from the scan.  Dates listed in ``days`` are replaced even when they
+    have no valid row.
     """
     days = list(days)
-    store.replace_days(S.OPERATOR, daily_operator_boards(valid), days)
-    store.replace_days(S.MATCH, daily_match_boards(valid), days)
+    shared = valid.select("log_date", "match_id", "player_id", "operator_id", "nb_kills") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.replace_days(S.OPERATOR, daily_operator_boards(shared), days)
+        store.replace_days(S.MATCH, daily_match_boards(shared), days)
+    finally:
+        shared.unpersist()
 
 
 def rolling_operator_board(current: DataFrame, as_of: dt.date,

@@ -1,12 +1,13 @@
 """Streaming aggregates kept as per-epoch partial results.
 
 Each micro-batch is aggregated on its own (sums, counts and maxima are
-decomposable) and written to ``epoch=<id>`` under the state folder in
-overwrite mode.  A batch replayed after a failure therefore rewrites its
-own folder with the same rows: exactly-once without Spark's state store,
-and with no state kept for keys that stopped changing.  Readers combine
-the partials of all epochs; only partitions of the affected log dates are
-read when boards are refreshed.
+decomposable) and written to ``epochs/epoch=<id>`` under the state folder
+in overwrite mode.  A batch replayed after a failure therefore rewrites
+its own folder with the same rows: exactly-once without Spark's state
+store, and with no state kept in executors for keys that stopped
+changing.  Readers combine the latest snapshot with the committed epochs
+after it; only partitions of the affected log dates are read when boards
+are refreshed.
 
 Boards follow each batch: the log dates a batch touched are recomputed
 from the partials and replace their stored boards, whatever the rows'
@@ -28,33 +29,85 @@ from killboard.sources import board_store as S
 
 
 class PartialAggregateLog:
-    """Per-epoch partial aggregates of a stream under one folder."""
+    """Per-epoch partial aggregates of a stream under one folder.
+
+    Batches land in ``epochs/epoch=<id>``.  :meth:`compact` merges
+    everything so far into ``snapshots/through=<id>``; readers then combine
+    the latest snapshot with the epochs after it, so the cost of reading
+    live state stays bounded however long the stream runs.  Nothing is
+    deleted: compaction only adds a snapshot, and rewriting one is
+    idempotent.
+    """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
                  partials: dict[str, Callable[[], Column]], merges: dict[str, str],
-                 partition_by: str | None = None):
+                 partition_by: str | None = None, compact_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.partials = partials
         self.merges = merges
         self.partition_by = partition_by
+        self.compact_every = compact_every
 
-    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        agg = batch.groupBy(*self.keys).agg(*[f().alias(n) for n, f in self.partials.items()])
-        writer = agg.write.mode("overwrite")
+    def _write(self, df: DataFrame, path: str) -> None:
+        writer = df.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
-        writer.parquet(f"{self.root}/epoch={epoch_id}")
+        writer.parquet(path)
+
+    def _numbers(self, folder: str, prefix: str) -> list[int]:
+        """Ids of the committed ``prefix=<id>`` folders under ``folder``."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        ids = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith(prefix + "=") and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name.split("=", 1)[1]))
+        return sorted(ids)
+
+    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        agg = batch.groupBy(*self.keys).agg(*[f().alias(n) for n, f in self.partials.items()])
+        self._write(agg, f"{self.root}/epochs/epoch={epoch_id}")
+        if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
+            self.compact()
+
+    def _merge(self, parts: DataFrame) -> DataFrame:
+        merge = {"sum": F.sum, "max": F.max, "min": F.min}
+        return parts.groupBy(*self.keys).agg(
+            *[merge[how](name).alias(name) for name, how in self.merges.items()])
 
     def read(self, where: Column | None = None) -> DataFrame:
         """Combined aggregates over all epochs written so far."""
-        parts = self.spark.read.parquet(self.root)
+        epochs = self._numbers("epochs", "epoch")
+        snapshots = self._numbers("snapshots", "through")
+        columns = [*self.keys, *self.merges]
+        parts = None
+        if snapshots:
+            parts = self.spark.read.parquet(
+                f"{self.root}/snapshots/through={snapshots[-1]}").select(*columns)
+        newer = [e for e in epochs if not snapshots or e > snapshots[-1]]
+        if newer:
+            recent = (self.spark.read.parquet(f"{self.root}/epochs")
+                      .where(F.col("epoch").isin(newer)).select(*columns))
+            parts = recent if parts is None else parts.unionByName(recent)
+        if parts is None:
+            raise ValueError(f"no aggregates written under {self.root} yet")
         if where is not None:
             parts = parts.where(where)
-        merge = {"sum": F.sum, "max": F.max, "min": F.min}
-        return parts.groupBy(*self.keys).agg(
-            *[merge[how](name).alias(name) for name, how in self.merges.items()])
+        return self._merge(parts)
+
+    def compact(self) -> None:
+        """Merge the latest snapshot and all later epochs into a new snapshot."""
+        epochs = self._numbers("epochs", "epoch")
+        if not epochs:
+            return
+        self._write(self.read(), f"{self.root}/snapshots/through={epochs[-1]}")
 
 
 def _batch_dates(batch: DataFrame) -> list:

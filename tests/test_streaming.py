@@ -91,3 +91,20 @@ def test_live_match_scores_and_hourly_counts(spark, batches, tmp_path):
                          hourly, str(tmp_path / "c2")).awaitTermination()
     assert hourly.read().agg(F.sum("n_rows")).first()[0] == whole.count()
     assert hourly.read().select("window_start").distinct().count() == 3
+
+
+def test_compacted_state_reads_the_same(spark, batches, tmp_path):
+    landing = str(tmp_path / "landing")
+    for b in batches:
+        land(b, landing)
+    live = AG.live_match_stats_log(spark, str(tmp_path / "live"))
+    live.compact_every = 2
+    AG.start_partial_log(IN.read_log_stream(spark, landing, 1).where(is_valid(C.Rules())),
+                         live, str(tmp_path / "c1")).awaitTermination()
+    assert live._numbers("snapshots", "through") == [2]
+    before = sorted(AG.live_match_scores(live).collect())
+    live.compact()
+    assert live._numbers("snapshots", "through") == [2]
+    whole = validate_log(batches[0].unionByName(batches[1]).unionByName(batches[2]))
+    assert sorted(AG.live_match_scores(live).collect()) == before
+    assert AG.live_match_scores(live).agg(F.sum("n_rows")).first()[0] == whole.count()
