@@ -38,3 +38,10 @@ def test_no_python_in_the_core_jobs(spark, data_dir):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     text = plan(R.profile_kill_histogram(spark, f"{data_dir}/sf0.001"))
     assert "received_at" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_match_score_aggregates_partially_before_each_exchange(spark, data_dir):
+    text = plan(R.best_player_kills_per_match(spark, f"{data_dir}/sf0.001"))
+    exchanges = [line for line in text.splitlines() if "hashpartitioning(" in line]
+    assert any("match_id" in e and "player_id" in e for e in exchanges)
+    assert "partial_sum" in text and "partial_max" in text
