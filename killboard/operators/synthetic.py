@@ -44,12 +44,23 @@ def hash_int(seed: int, purpose: str, n: int, *parts: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), *parts), F.lit(n))
 
 
-def permutation_positions(df: DataFrame, seed: int, buckets: int = 1 << 16,
-                          chunk: int = 4096) -> DataFrame:
+def bucket_count(n_rows: int, rows_per_bucket: int = 8192) -> int:
+    """Buckets for a permutation of ``n_rows`` rows: a power of two from 64 to 2^20.
+
+    About ``rows_per_bucket`` rows land in each bucket, so a bucket's
+    running sum stays a small share of one task however large the input.
+    """
+    want = max(64, min(1 << 20, n_rows // rows_per_bucket))
+    return 1 << (want - 1).bit_length()
+
+
+def permutation_positions(df: DataFrame, seed: int, buckets: int | None = None,
+                          chunk: int = 4096, n_rows: int | None = None) -> DataFrame:
     """Give every row a distinct position in 0..n-1, in a seeded random order.
 
     The order is (bucket, hash, content) where bucket and hash come from
-    the row's content and the seed only, so positions do not depend on
+    the row's content and the seed only, and the bucket count from the
+    row count (counted here unless given), so positions do not depend on
     partitioning.  Steps:
 
     1. Identical rows are counted once with their number of copies; the
@@ -59,13 +70,14 @@ def permutation_positions(df: DataFrame, seed: int, buckets: int = 1 << 16,
        first position within the bucket (one exchange on the bucket; rows
        spread evenly since distinct rows hash evenly).
     3. Bucket offsets come from a running sum over the per-bucket totals,
-       at most ``buckets`` rows, joined back as a broadcast of that
-       bounded size.
+       at most 2^20 rows, joined back as a broadcast of that bounded size.
     4. Each distinct row expands into its copies.  Rows with more than
        ``chunk`` copies expand into chunks first and are redistributed,
        so a hot group of copies is generated by many tasks.
     """
     cols = df.columns
+    if buckets is None:
+        buckets = bucket_count(df.count() if n_rows is None else n_rows)
     distinct = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
                 .withColumn("_h", F.xxhash64(F.lit(seed), F.lit("order"), *cols))
                 .withColumn("_bucket", F.pmod(F.col("_h"), F.lit(buckets))))
@@ -111,8 +123,9 @@ def inject_corruption(log: DataFrame, ratio: float = 0.001, seed: int = 42) -> D
     cols = log.columns
     if ratio <= 0:
         return log.withColumn("kind", F.lit(None).cast("int"))
-    n_damaged = math.floor(log.count() * ratio)
-    positioned = permutation_positions(log, seed)
+    n_rows = log.count()
+    n_damaged = math.floor(n_rows * ratio)
+    positioned = permutation_positions(log, seed, n_rows=n_rows)
     kind = F.when(F.col("position") < F.lit(n_damaged),
                   (hash_int(seed, "kind", 9, F.col("position")) + 1).cast("int"))
     marked = positioned.withColumn("kind", kind)
