@@ -67,10 +67,10 @@ def parse_lines(lines: DataFrame, line_col: str = "line",
 
 def reject_reason(rules: Rules = Rules()) -> Column:
     """First reason a parsed line gives no valid row, or null when it does."""
-    fails = V.rule_failures(rules)
-    expr = (F.when(F.col("blank"), "blank")
-            .when(F.col("n_fields") < 4, "too_few_fields"))
-    for name in V.RULE_ORDER:
+    fails = {"blank": F.col("blank"), "too_few_fields": F.col("n_fields") < 4,
+             **V.rule_failures(rules)}
+    expr = F.when(fails[LINE_REJECT_ORDER[0]], LINE_REJECT_ORDER[0])
+    for name in LINE_REJECT_ORDER[1:]:
         expr = expr.when(fails[name], name)
     return expr.otherwise(F.lit(None).cast("string"))
 

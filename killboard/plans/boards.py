@@ -15,7 +15,7 @@ session's shared checkpoint location and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,9 +29,6 @@ from killboard.sources import board_store as S
 from killboard.sources import csv_files, reports
 from killboard.sources import tables as T
 
-ENTRY_COLUMNS = ("board", "board_date", "operator_id", "rank", "match_id", "nb_kills")
-
-
 def daily_operator_boards(valid: DataFrame, k: int = C.OPERATOR_BOARD_SIZE) -> DataFrame:
     """Operator board of every log date present, keyed by ``board_date``."""
     return (L.operator_board(valid, k, by=["log_date"])
@@ -100,7 +97,9 @@ def rolling_match_board(current: DataFrame, as_of: dt.date,
     return L.merge_match_boards(current.where(F.col("board_date").isin(dates)))
 
 
-def calendar_rolling(history: DataFrame, as_of: dt.date, merge, n_days: int = C.ROLLING_DAYS):
+def calendar_rolling(history: DataFrame, as_of: dt.date,
+                     merge: Callable[[DataFrame], DataFrame],
+                     n_days: int = C.ROLLING_DAYS) -> DataFrame:
     """Merge the current boards dated within the ``n_days`` calendar days to ``as_of``."""
     first, last = S.calendar_window(as_of, n_days)
     window = history.where(F.col("board_date").between(F.lit(first), F.lit(last)))
