@@ -11,15 +11,23 @@ def double_text(column: str | Column) -> Column:
 
     Spark's string cast already prints the shortest round-trip digits and a
     fractional part (``2.0``) but switches to E-notation below 1e-3 and from
-    1e7; those values go through an exact decimal instead, with trailing
-    zeros trimmed back to one fractional digit.
+    1e7.  Those values keep the same digits with the decimal point moved by
+    the exponent, so the text stays exact however small or large the value.
     """
     col = F.col(column) if isinstance(column, str) else column
     plain = col.cast("string")
-    as_decimal = F.regexp_replace(
-        F.regexp_replace(col.cast("decimal(38,18)").cast("string"), "0+$", ""),
-        r"\.$", ".0")
-    return F.when(plain.contains("E"), as_decimal).otherwise(plain)
+    pattern = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign = F.regexp_extract(plain, pattern, 1)
+    digits = F.concat(F.regexp_extract(plain, pattern, 2), F.regexp_extract(plain, pattern, 3))
+    digits = F.regexp_replace(digits, "(?<=.)0+$", "")
+    exp = F.regexp_extract(plain, pattern, 4).try_cast("int")
+    n = F.length(digits)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    whole = F.concat(sign, digits, F.repeat(F.lit("0"), exp - n + 1), F.lit(".0"))
+    split = F.concat(sign, F.substr(digits, F.lit(1), exp + 1), F.lit("."),
+                     F.substr(digits, exp + 2))
+    shifted = F.when(exp < 0, small).when(n - 1 <= exp, whole).otherwise(split)
+    return F.when(plain.contains("E"), shifted).otherwise(plain)
 
 
 def uuid_v4_from_hex(hex32: Column) -> Column:

@@ -70,3 +70,13 @@ def test_small_means_never_print_an_exponent(spark):
     df = spark.createDataFrame([(0.0005,), (2.0,), (1 / 3,), (1e-7,)], "x double")
     assert [r[0] for r in df.select(double_text("x")).collect()] == [
         "0.0005", "2.0", "0.3333333333333333", "0.0000001"]
+
+
+def test_large_and_tiny_values_keep_their_digits(spark):
+    from killboard.functions.text import double_text
+    values = [12345678.0, 1e25, -2.5e-5, 1 / 3e11, 123456789012.5]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    texts = [r[0] for r in df.select(double_text("x")).collect()]
+    assert texts == ["12345678.0", "10000000000000000000000000.0", "-0.000025",
+                     "0.000000000003333333333333333", "123456789012.5"]
+    assert [float(t) for t in texts] == values
