@@ -100,13 +100,17 @@ def approx_rows_per_match_quantiles(spark: SparkSession, root: str) -> DataFrame
         F.col("value").cast("long").alias("value"))
 
 
-def approx_top_players_by_rows(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
-    """Players with the most valid rows, at most ``k``.
-
-    Counts are exact: a two-phase aggregation whose partial step bounds
-    each task's state by its distinct players, then a top-``k`` that ships
-    ``k`` rows per task.  Any player above 1% of rows is among the top 100.
+def approx_top_players_by_rows(spark: SparkSession, root: str, k: int = 100,
+                               tracked: int = 10_000) -> DataFrame:
+    """Players with the most valid rows, at most ``k``, from one bounded-memory pass.
+
+    ``approx_top_k`` keeps a frequent-items sketch of at most ``tracked``
+    counters per task and merges the sketches, so memory does not grow with
+    the number of players.  Its count error is a few parts in ``tracked``
+    of the row total, well inside 0.1%, so every player above 1% of the
+    rows is among the ``k`` returned.
     """
-    counts = _valid(spark, root).groupBy("player_id").agg(F.count(F.lit(1)).alias("n"))
-    return (counts.orderBy(F.desc("n"), "player_id").limit(k)
-            .select("player_id", F.col("n").cast("double").alias("est_rows")))
+    top = _valid(spark, root).agg(
+        F.expr(f"approx_top_k(player_id, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("player_id"), F.col("t.count").cast("double").alias("est_rows"))

@@ -120,3 +120,17 @@ def test_backfill_copies_change_ids_per_day_only(spark, small_log):
     joined = matches.join(ops.select("board_date", "match_id").distinct(),
                           ["board_date", "match_id"], "left_semi")
     assert joined.count() > 0
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_heavy_hitters_meet_their_bounds(spark, data_dir, dataset):
+    from killboard.plans.synthetic import approx_top_players_by_rows
+    from killboard.sources import tables as T
+    root = f"{data_dir}/{dataset}"
+    valid = validate_log(T.read_match_log(spark, root), T.load_rules(spark, root))
+    exact = {r.player_id: r["count"] for r in valid.groupBy("player_id").count().collect()}
+    n = sum(exact.values())
+    est = {r.player_id: r.est_rows for r in approx_top_players_by_rows(spark, root).collect()}
+    assert len(est) <= 100
+    assert {p for p, c in exact.items() if c > 0.01 * n} <= set(est)
+    assert all(abs(e - exact[p]) <= 0.001 * n for p, e in est.items())
