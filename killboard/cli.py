@@ -1,4 +1,7 @@
-"""Command line for the daily jobs: ``spark-submit -m killboard <action> ...``.
+"""Command line for the daily jobs.
+
+Run ``spark-submit killboard/__main__.py <action> ...`` on a cluster (ship the
+package with ``--py-files``), or ``python -m killboard <action> ...`` locally.
 
 Actions:
 
