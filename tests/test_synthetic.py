@@ -134,3 +134,26 @@ def test_heavy_hitters_meet_their_bounds(spark, data_dir, dataset):
     assert len(est) <= 100
     assert {p for p, c in exact.items() if c > 0.01 * n} <= set(est)
     assert all(abs(e - exact[p]) <= 0.001 * n for p, e in est.items())
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_approximate_counts_and_quantiles_meet_their_bounds(spark, data_dir, dataset):
+    from killboard.plans.synthetic import (approx_distinct_players_per_day,
+                                           approx_rows_per_match_quantiles)
+    from killboard.sources import tables as T
+    root = f"{data_dir}/{dataset}"
+    valid = validate_log(T.read_match_log(spark, root), T.load_rules(spark, root))
+    exact = {r.log_date: (r.p, r.m) for r in valid.groupBy("log_date").agg(
+        F.countDistinct("player_id").alias("p"), F.countDistinct("match_id").alias("m")).collect()}
+    for r in approx_distinct_players_per_day(spark, root).collect():
+        p, m = exact[r.log_date]
+        assert abs(r.n_players_est - p) <= 0.05 * p
+        assert abs(r.n_matches_est - m) <= 0.05 * m
+    sizes = {}
+    for r in valid.groupBy("log_date", "match_id").count().collect():
+        sizes.setdefault(r.log_date, []).append(r["count"])
+    for r in approx_rows_per_match_quantiles(spark, root).collect():
+        counts = sorted(sizes[r.log_date])
+        n = len(counts)
+        ranks = [i + 1 for i, c in enumerate(counts) if c == r.value]
+        assert ranks and min(abs(k - r.p * n) for k in ranks) <= 0.01 * n + 1
