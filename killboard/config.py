@@ -37,7 +37,7 @@ ROLLING_DAYS = 7
 # ``$`` so that a trailing newline does not pass.
 UUID_V4_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z"
 
-# Day the reference run processes, and the earlier days that placeholder
+# Default day of the daily run, and the earlier days that placeholder
 # history is written for (ten distinct dates).
 DEFAULT_DAY = dt.date(2024, 10, 27)
 BACKFILL_FIRST_DAY = dt.date(2024, 10, 17)
