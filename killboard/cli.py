@@ -27,6 +27,7 @@ def _date(text: str) -> dt.date:
 
 
 def parser() -> argparse.ArgumentParser:
+    """Arguments of the three actions."""
     p = argparse.ArgumentParser(prog="killboard")
     sub = p.add_subparsers(dest="action", required=True)
 
@@ -53,6 +54,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None, spark=None) -> None:
+    """Run one action; ``spark`` defaults to a new session."""
     from killboard.operators import leaderboards as L
     from killboard.operators import synthetic as G
     from killboard.operators.validation import validate_log

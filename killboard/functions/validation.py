@@ -21,6 +21,7 @@ RULE_ORDER = ("null_field", "bad_player_id", "bad_match_id", "unknown_operator",
 
 
 def not_null(columns=LOG_COLUMNS) -> Column:
+    """True when all the given columns are present."""
     cond = F.lit(True)
     for c in columns:
         cond = cond & F.col(c).isNotNull()
@@ -28,15 +29,18 @@ def not_null(columns=LOG_COLUMNS) -> Column:
 
 
 def is_uuid_v4(column: str | Column, rules: Rules = Rules()) -> Column:
+    """True when the value is wholly a lower-case UUID v4."""
     col = F.col(column) if isinstance(column, str) else column
     return col.rlike(rules.uuid_pattern)
 
 
 def known_operator(rules: Rules = Rules(), column: str = "operator_id") -> Column:
+    """True when the operator is in the catalogue."""
     return F.col(column).isin(list(rules.operator_ids))
 
 
 def kills_in_range(rules: Rules = Rules(), column: str = "nb_kills") -> Column:
+    """True when the kill count lies within bounds, both inclusive."""
     return F.col(column).between(rules.min_kills, rules.max_kills)
 
 

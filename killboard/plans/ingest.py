@@ -47,6 +47,7 @@ def write_log_table(rows: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a log table written by :func:`write_log_table`."""
     return (spark.read.schema(_PARSED_LOG_SCHEMA).parquet(path)
             .select("log_date", *C.LOG_COLUMNS))
 

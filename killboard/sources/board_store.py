@@ -45,6 +45,7 @@ class BoardStore:
         self.root = root.rstrip("/")
 
     def path(self, board: str) -> str:
+        """Folder of one board's table."""
         return f"{self.root}/{board}_boards"
 
     def _day_path(self, board: str, day: dt.date) -> str:
@@ -84,6 +85,7 @@ class BoardStore:
         return self.create(current_versions(operator_history), current_versions(match_history))
 
     def stored_dates(self, board: str) -> DataFrame:
+        """Dates with a stored, non-empty board."""
         return self.read(board).select("board_date").distinct()
 
     def replace_days(self, board: str, rows: DataFrame, days: Iterable[dt.date] = ()) -> None:

@@ -9,6 +9,7 @@ from killboard import config as C
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a table stored as ``<name>.parquet`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -23,15 +24,18 @@ def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """The operator catalogue: id, name, side and release date."""
     return spark.read.schema(C.CATALOGUE_SCHEMA).parquet(table_path(root, "operator_catalogue"))
 
 
 def read_operator_board_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stored daily operator boards, every stored version."""
     return spark.read.schema(C.OPERATOR_BOARD_SCHEMA).parquet(
         table_path(root, "operator_board_history"))
 
 
 def read_match_board_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stored daily match boards, every stored version."""
     return spark.read.schema(C.MATCH_BOARD_SCHEMA).parquet(table_path(root, "match_board_history"))
 
 
@@ -53,4 +57,5 @@ def catalogue_rules(catalogue: DataFrame) -> C.Rules:
 
 
 def load_rules(spark: SparkSession, root: str) -> C.Rules:
+    """Validity rules whose operator list comes from the catalogue table."""
     return catalogue_rules(read_catalogue(spark, root))

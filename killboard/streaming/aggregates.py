@@ -72,6 +72,7 @@ class PartialAggregateLog:
         return sorted(ids)
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        """Aggregate one micro-batch and write it as its epoch, replacing any earlier try."""
         agg = batch.groupBy(*self.keys).agg(*[f().alias(n) for n, f in self.partials.items()])
         self._write(agg, f"{self.root}/epochs/epoch={epoch_id}")
         if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
@@ -116,6 +117,7 @@ def _batch_dates(batch: DataFrame) -> list:
 
 
 def operator_stats_log(spark: SparkSession, root: str) -> PartialAggregateLog:
+    """Kill sums and row counts per (date, match, operator)."""
     return PartialAggregateLog(
         spark, root, ["log_date", "match_id", "operator_id"],
         {"kills": lambda: F.sum("nb_kills").cast("long"), "n": lambda: F.count(F.lit(1))},
@@ -123,6 +125,7 @@ def operator_stats_log(spark: SparkSession, root: str) -> PartialAggregateLog:
 
 
 def match_stats_log(spark: SparkSession, root: str) -> PartialAggregateLog:
+    """Kill sums per (date, match, player)."""
     return PartialAggregateLog(
         spark, root, ["log_date", "match_id", "player_id"],
         {"kills": lambda: F.sum("nb_kills").cast("long")}, {"kills": "sum"},
@@ -191,6 +194,7 @@ def start_match_boards(stream: DataFrame, rules: C.Rules, state: str, store: S.B
 
 
 def live_match_stats_log(spark: SparkSession, root: str) -> PartialAggregateLog:
+    """Rows, kills and latest arrival per (match, player)."""
     return PartialAggregateLog(
         spark, root, ["match_id", "player_id"],
         {"n": lambda: F.count(F.lit(1)), "kills": lambda: F.sum("nb_kills").cast("long"),
@@ -208,6 +212,7 @@ def live_match_scores(stats: PartialAggregateLog) -> DataFrame:
 
 
 def hourly_stats_log(spark: SparkSession, root: str) -> PartialAggregateLog:
+    """Rows and kills per (arrival hour, operator)."""
     return PartialAggregateLog(
         spark, root, ["window_start", "operator_id"],
         {"n_rows": lambda: F.count(F.lit(1)), "total_kills": lambda: F.sum("nb_kills").cast("long")},
@@ -215,6 +220,7 @@ def hourly_stats_log(spark: SparkSession, root: str) -> PartialAggregateLog:
 
 
 def daily_ingest_stats_log(spark: SparkSession, root: str) -> PartialAggregateLog:
+    """Raw rows, valid rows and latest arrival per log date."""
     return PartialAggregateLog(
         spark, root, ["log_date"],
         {"raw_rows": lambda: F.count(F.lit(1)),
