@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from killboard.config import MATCH_BOARD_SIZE, OPERATOR_BOARD_SIZE
@@ -89,14 +89,13 @@ def merge_match_boards(boards: DataFrame, k: int = MATCH_BOARD_SIZE,
 def best_players_per_match(valid: DataFrame) -> DataFrame:
     """Every player tied for the best kill total of each match.
 
-    ``max`` over the (match, player) totals is a window on ``match_id``; it
-    runs after the totals are aggregated, so a hot match holds only one row
-    per player there.
+    Each match's best total and player count come from a partial-then-final
+    aggregate, joined back to the (match, player) totals on the match and
+    the best score.  No window holds a whole match's players in one task,
+    and AQE can split a hot match's side of the join.
     """
     totals = total_kills_per_match_player(valid)
-    w = Window.partitionBy("match_id")
-    return (totals
-            .withColumn("best", F.max("nb_kills").over(w))
-            .withColumn("n_players", F.count(F.lit(1)).over(w))
-            .where(F.col("nb_kills") == F.col("best"))
+    per_match = totals.groupBy("match_id").agg(
+        F.max("nb_kills").alias("nb_kills"), F.count(F.lit(1)).alias("n_players"))
+    return (totals.join(per_match, ["match_id", "nb_kills"])
             .select("match_id", "player_id", "nb_kills", F.col("n_players").cast("long")))
