@@ -70,3 +70,21 @@ def test_raw_file_stream_survives_a_restart(spark, tmp_path):
                  for r in IN.read_ingested(spark, table, raw_lines=True).collect())
     assert got == [(dt.date(2024, 10, 26), 14, 1), (dt.date(2024, 10, 27), 24, 2),
                    (dt.date(2024, 10, 27), 253, 4)]
+
+
+def test_board_export_writes_one_headered_file_per_date(spark, tmp_path):
+    from killboard.sources import csv_files
+    rows = [(dt.date(2024, 10, 1), 14, "m1", 2.0), (dt.date(2024, 10, 1), 24, "m2", 0.0005),
+            (dt.date(2024, 10, 2), 14, "m3", 1 / 3)]
+    boards = spark.createDataFrame(
+        rows, "board_date date, operator_id smallint, match_id string, nb_kills double")
+    out = tmp_path / "boards"
+    csv_files.write_daily_board_csvs(spark, boards, str(out))
+    # Hidden checksum files that the local file system keeps beside each file are left out.
+    names = sorted(p.name for p in out.iterdir() if not p.name.startswith((".", "_")))
+    assert names == ["20241001.csv", "20241002.csv"]
+    lines = (out / "20241001.csv").read_text().splitlines()
+    assert lines[0] == "operator_id,match_id,nb_kills"
+    assert sorted(lines[1:]) == ["14,m1,2.0", "24,m2,0.0005"]
+    back = csv_files.read_daily_board_csvs(spark, str(out))
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
