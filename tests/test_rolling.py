@@ -117,3 +117,16 @@ def test_rerun_without_rows_empties_the_day(spark, store):
     # A second identical rerun changes nothing.
     store.replace_days(S.MATCH, _board(spark, d2, []), [d2])
     assert [r.board_date for r in store.read(S.MATCH).collect()] == [d1]
+
+
+def test_board_version_diff_reports_added_dropped_and_rescored(spark):
+    d, other = D(2024, 10, 9), D(2024, 10, 10)
+    first, second = dt.datetime(2024, 10, 10, 0, 40), dt.datetime(2024, 10, 10, 9, 12)
+    rows = [(d, 14, mid(1), 2.0, first), (d, 14, mid(2), 1.0, first), (d, 14, mid(3), 3.0, first),
+            (d, 14, mid(1), 2.0, second), (d, 14, mid(2), 1.5, second), (d, 24, mid(4), 0.5, second),
+            (other, 14, mid(5), 4.0, first)]
+    history = spark.createDataFrame(rows, C.OPERATOR_BOARD_SCHEMA)
+    got = sorted((r.operator_id, r.match_id, r.change, r.old_kills, r.new_kills)
+                 for r in B.board_version_diff(history).collect())
+    assert got == [(14, mid(2), "rescored", 1.0, 1.5), (14, mid(3), "dropped", 3.0, None),
+                   (24, mid(4), "added", None, 0.5)]
