@@ -404,25 +404,27 @@ def write_daily_results_job(spark: SparkSession, root: str) -> DataFrame:
     return read_daily_results(spark, ops, matches)
 
 
-def board_version_diff(history: DataFrame) -> DataFrame:
+def board_version_diff(history: DataFrame, keys=("board_date", "operator_id", "match_id")
+                       ) -> DataFrame:
     """What the latest stored version of each date changed against the previous one.
 
-    Only dates stored more than once appear.  An entry is ``added`` when
-    only the latest version holds it, ``dropped`` when only the previous
-    one does, and ``rescored`` when both hold it with scores more than
-    1e-9 apart.  Versions are numbered per date over its few stored
-    versions, and both sides of the comparison are one date's board.
+    Only dates stored more than once appear.  An entry, identified by
+    ``keys``, is ``added`` when only the latest version holds it,
+    ``dropped`` when only the previous one does, and ``rescored`` when both
+    hold it with scores more than 1e-9 apart.  Versions are numbered per
+    date over its few stored versions, and both sides of the comparison
+    are one date's board.
     """
-    keys = ["board_date", "operator_id", "match_id"]
+    keys = list(keys)
     versions = history.select("board_date", "stored_at").distinct().withColumn(
         "v", F.row_number().over(Window.partitionBy("board_date").orderBy(F.desc("stored_at"))))
     latest = versions.where(F.col("v") == 1).drop("v")
     previous = versions.where(F.col("v") == 2).drop("v")
     new = (history.join(latest, ["board_date", "stored_at"], "left_semi")
            .join(previous.select("board_date"), "board_date", "left_semi")
-           .select(*keys, F.col("nb_kills").alias("new_kills")))
+           .select(*keys, F.col("nb_kills").cast("double").alias("new_kills")))
     old = (history.join(previous, ["board_date", "stored_at"], "left_semi")
-           .select(*keys, F.col("nb_kills").alias("old_kills")))
+           .select(*keys, F.col("nb_kills").cast("double").alias("old_kills")))
     joined = new.join(old, keys, "full")
     change = (F.when(F.col("old_kills").isNull(), "added")
               .when(F.col("new_kills").isNull(), "dropped")
@@ -432,5 +434,11 @@ def board_version_diff(history: DataFrame) -> DataFrame:
 
 
 def board_version_diff_job(spark: SparkSession, root: str) -> DataFrame:
-    """Changes between the two latest stored versions of each operator board date."""
-    return board_version_diff(T.read_operator_board_history(spark, root))
+    """Changes between the two latest stored versions of each date, for both boards."""
+    ops = board_version_diff(T.read_operator_board_history(spark, root))
+    matches = board_version_diff(T.read_match_board_history(spark, root),
+                                 keys=("board_date", "match_id"))
+    return (ops.select(F.lit("operator").alias("board"), *ops.columns)
+            .unionByName(matches.select(F.lit("match").alias("board"), "board_date",
+                                        F.lit(None).cast("smallint").alias("operator_id"),
+                                        "match_id", "change", "old_kills", "new_kills")))

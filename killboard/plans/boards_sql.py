@@ -192,22 +192,30 @@ FROM ({CURRENT_OPERATOR_BOARDS_SQL})
 UNION ALL
 SELECT 'match', board_date, NULL::SMALLINT, match_id, nb_kills::DOUBLE FROM ({CURRENT_MATCH_BOARDS_SQL})"""
 
-BOARD_VERSION_DIFF_SQL = """
+
+
+def _version_diff(table: str, keys: list[str]) -> str:
+    on = " AND ".join(f"n.{k} = o.{k}" for k in keys)
+    cols = ", ".join(f"coalesce(n.{k}, o.{k}) AS {k}" for k in keys)
+    key_list = ", ".join(keys[1:])
+    return f"""(
 WITH v AS (SELECT board_date, stored_at,
                   row_number() OVER (PARTITION BY board_date ORDER BY stored_at DESC) AS v
-           FROM (SELECT DISTINCT board_date, stored_at FROM operator_board_history)),
-new AS (SELECT h.board_date, operator_id, match_id, nb_kills AS new_kills
-        FROM operator_board_history h JOIN v USING (board_date, stored_at)
+           FROM (SELECT DISTINCT board_date, stored_at FROM {table})),
+new AS (SELECT h.board_date, {key_list}, nb_kills::DOUBLE AS new_kills
+        FROM {table} h JOIN v USING (board_date, stored_at)
         WHERE v.v = 1 AND board_date IN (SELECT board_date FROM v WHERE v = 2)),
-old AS (SELECT h.board_date, operator_id, match_id, nb_kills AS old_kills
-        FROM operator_board_history h JOIN v USING (board_date, stored_at) WHERE v.v = 2),
-j AS (SELECT coalesce(n.board_date, o.board_date) AS board_date,
-             coalesce(n.operator_id, o.operator_id) AS operator_id,
-             coalesce(n.match_id, o.match_id) AS match_id, old_kills, new_kills
-      FROM new n FULL OUTER JOIN old o
-        ON n.board_date = o.board_date AND n.operator_id = o.operator_id
-       AND n.match_id = o.match_id)
-SELECT board_date, operator_id, match_id,
-       CASE WHEN old_kills IS NULL THEN 'added' WHEN new_kills IS NULL THEN 'dropped'
-            ELSE 'rescored' END AS change, old_kills, new_kills
-FROM j WHERE old_kills IS NULL OR new_kills IS NULL OR abs(new_kills - old_kills) > 1e-9"""
+old AS (SELECT h.board_date, {key_list}, nb_kills::DOUBLE AS old_kills
+        FROM {table} h JOIN v USING (board_date, stored_at) WHERE v.v = 2),
+j AS (SELECT {cols}, old_kills, new_kills FROM new n FULL OUTER JOIN old o ON {on})
+SELECT *, CASE WHEN old_kills IS NULL THEN 'added' WHEN new_kills IS NULL THEN 'dropped'
+               ELSE 'rescored' END AS change
+FROM j WHERE old_kills IS NULL OR new_kills IS NULL OR abs(new_kills - old_kills) > 1e-9)"""
+
+
+BOARD_VERSION_DIFF_SQL = f"""
+SELECT 'operator' AS board, board_date, operator_id, match_id, change, old_kills, new_kills
+FROM {_version_diff("operator_board_history", ["board_date", "operator_id", "match_id"])}
+UNION ALL
+SELECT 'match', board_date, NULL::SMALLINT, match_id, change, old_kills, new_kills
+FROM {_version_diff("match_board_history", ["board_date", "match_id"])}"""
