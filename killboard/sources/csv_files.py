@@ -101,7 +101,7 @@ def read_daily_board_csvs(spark: SparkSession, path: str, board: str = "operator
     """Read ``YYYYMMDD.csv`` board files with a declared schema; the date comes
     from each file's name, and a header that does not match the schema fails."""
     schema = _BOARD_CSV_SCHEMAS[board]
-    df = (spark.read.schema(schema).option("header", "true")
-          .option("enforceSchema", "false").csv(f"{path.rstrip('/')}/*.csv"))
+    df = (spark.read.schema(schema).option("header", "true").option("enforceSchema", "false")
+          .option("pathGlobFilter", "*.csv").csv(path))
     day = F.regexp_extract(F.col("_metadata.file_name"), r"^(\d{8})", 1)
     return df.select(F.to_date(day, "yyyyMMdd").alias("board_date"), *schema.fieldNames())
