@@ -8,7 +8,8 @@ equal in both, so enumerating the subsets of parts yields a common signature.
 
 from __future__ import annotations
 
-from functools import partial
+import math
+from functools import cache, partial
 from itertools import combinations
 
 import numpy as np
@@ -41,6 +42,21 @@ def _bands(size: int, percent: int) -> list[tuple[int, int, int]]:
     return out
 
 
+@cache
+def _partition(smallest: int, largest: int, percent: int) -> tuple[int, int, int]:
+    """For linked sets of these sizes: most elements that differ, parts, parts per signature.
+
+    There are so many parts that a set of the smallest size should leave fewer
+    of them empty than are sure to agree.
+    """
+    differ = (100 - percent) * 2 * largest // (100 + percent)
+    together = 2 if 0 < differ <= _FEW else 1
+    parts = differ + together
+    while differ > _FEW and parts * math.exp(-smallest / parts) > 0.7 * (parts - differ):
+        parts += 1
+    return differ, parts, together
+
+
 def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a set; any two sets that are similar enough share one.
 
@@ -49,10 +65,8 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     partner, which is in the same position; these get another partition too.
     """
     out = []
-    for band, _, largest in _bands(len(hashes), percent):
-        differ = (100 - percent) * 2 * largest // (100 + percent)
-        together = 2 if 0 < differ <= _FEW else 1
-        parts = differ + together + differ // 16
+    for band, low, largest in _bands(len(hashes), percent):
+        differ, parts, together = _partition(-(-low * percent // 100), largest, percent)
         h, turn = hashes, 0
         while True:
             bounds = (np.arange(parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64)

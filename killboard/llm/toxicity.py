@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -189,9 +188,8 @@ def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
 def keep_clean(docs: DataFrame, model: SentenceModel, toxic_from: float) -> DataFrame:
     """The rows of ``docs``, unchanged, whose text scores below ``toxic_from``."""
     @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def score(texts: pd.Series) -> pd.Series:
         scorer = model.scorer()
-        for texts in batches:
-            yield pd.Series([document_score(scorer(t or "")[1]) for t in texts], dtype="float64")
+        return pd.Series([document_score(scorer(t or "")[1]) for t in texts], dtype="float64")
 
     return docs.where(score("text") < toxic_from)
