@@ -68,7 +68,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, seed: int = 42) -> Da
 
     ``vectors`` needs vec_id (unique) and embedding, an array of numbers of
     equal length; other columns are ignored. Vectors that are null or zero or
-    have null or non-finite components are linked with nothing.
+    have null or non-finite components are linked with nothing, nor are those
+    without a vec_id.
 
     Returns vec_id, n_links (other vectors whose cosine with it is ``cosine``
     or more) and component_id (the smallest vec_id reachable by links). All
@@ -82,7 +83,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, seed: int = 42) -> Da
     """
     spark = vectors.sparkSession
     at = scratch_dir(spark, "vectors")
-    given = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
+    given = vectors.select("vec_id", F.when(
+        F.col("vec_id").isNotNull(), F.col("embedding").cast("array<double>")).alias("v"))
     usable = F.coalesce(
         F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("v", lambda x: x != 0), F.lit(False))

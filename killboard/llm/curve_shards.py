@@ -75,7 +75,6 @@ def place_on_curve(df: DataFrame, columns: list[str], bits: int = BITS) -> DataF
     def bin_of(number: Column, bounds: list[float] | None) -> Column:
         return F.size(F.filter(F.array(*map(F.lit, bounds or [0.0])), lambda cut: cut < number))
 
-
     @F.pandas_udf("bigint")
     def curve(*parts: pd.Series) -> pd.Series:
         return pd.Series(hilbert_index(np.column_stack(parts), bits))
@@ -87,17 +86,17 @@ def cut_runs(placed: DataFrame, shards: int, key: str) -> DataFrame:
     """Deal rows in the order of ``curve``, then ``key``, to shards of equal length.
 
     Shard sizes differ by one row at most. Adds ``shard`` (from 0) and
-    ``slot``, the row's place in its shard. Rows are counted per sorted
+    ``slot``, the row's place in its shard, in place of columns of these names. Rows are counted per sorted
     partition, so no task sees more than its share whatever the curve's hot
     places; the sorted rows are kept in the checkpoint folder, as both passes
     need the same partitions. An empty table stays empty.
     """
     checkpoint_root(placed.sparkSession)
-    ordered = (placed.repartitionByRange("curve", key).sortWithinPartitions("curve", key)
+    ordered = (placed.drop("shard", "slot").repartitionByRange("curve", key).sortWithinPartitions("curve", key)
                .checkpoint())
     at = F.monotonically_increasing_id()
-    ordered = ordered.withColumn("part", F.shiftright(at, 33)) \
-        .withColumn("place", at.bitwiseAND((1 << 33) - 1))
+    ordered = ordered.select(F.struct("*").alias("row"), F.shiftright(at, 33).alias("part"),
+                             at.bitwiseAND((1 << 33) - 1).alias("place"))
     sizes = ordered.groupBy("part").count().orderBy("part").collect()
     total = sum(r["count"] for r in sizes)
     before = np.cumsum([0, *(r["count"] for r in sizes)]).tolist()
@@ -107,7 +106,7 @@ def cut_runs(placed: DataFrame, shards: int, key: str) -> DataFrame:
     start = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
     return (ordered.join(F.broadcast(first), "part")  # a row for each partition
             .withColumn("shard", shard).withColumn("slot", F.col("before") + F.col("place") - start)
-            .drop("part", "place", "before"))
+            .select("row.*", "shard", "slot"))
 
 
 def shard_ranges(rows: DataFrame, columns: list[str]) -> DataFrame:

@@ -67,7 +67,8 @@ def sample_mixture(docs: DataFrame, columns: list[str], powers: dict[str, float]
     """Mark the documents that make up the calibrated mix.
 
     ``docs`` has doc_id, tokens and the ``columns`` to balance; null counts as
-    a value of its own. Returns ``docs`` with ``probability`` and ``sampled``.
+    a value of its own. Returns ``docs`` with ``probability`` and ``sampled``,
+    in place of any columns that had these names.
     The cell that the mix wants most, relative to its tokens, is taken whole
     and all others in proportion, so the expected marginals equal the targets
     without repeating a document. A document's draw depends on its id and
@@ -90,8 +91,10 @@ def sample_mixture(docs: DataFrame, columns: list[str], powers: dict[str, float]
      .write.parquet(f"{at}/rates"))
     rates = spark.read.parquet(f"{at}/rates")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
-    same = [F.coalesce(docs[c].cast("string"), F.lit("")) == rates[f"key_{c}"] for c in columns]
-    return (docs.join(rates, same, "left").drop(*(f"key_{c}" for c in columns))
+    same = [F.coalesce(F.col(f"doc.{c}").cast("string"), F.lit("")) == F.col(f"rate.key_{c}")
+            for c in columns]
+    return (docs.drop("probability", "sampled").alias("doc").join(rates.alias("rate"), same, "left")
+            .select("doc.*", "rate.probability")
             .withColumn("probability",
                         F.when(F.col("tokens") > 0, F.col("probability")).otherwise(0.0))
             .withColumn("sampled", draw < F.col("probability")))

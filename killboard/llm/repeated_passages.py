@@ -122,13 +122,14 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     # Each step keeps the text between the furthest end so far and the next start.
     cut = F.aggregate(
-        "spans", F.struct(F.lit("").alias("kept"), F.lit(0).alias("at")),
+        "cut.spans", F.struct(F.lit("").alias("kept"), F.lit(0).alias("at")),
         lambda done, s: F.struct(
-            F.concat(done["kept"], F.col("text").substr(
+            F.concat(done["kept"], F.col("doc.text").substr(
                 done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))).alias("kept"),
             F.greatest(done["at"], s["end"]).alias("at")),
-        lambda done: F.concat(done["kept"], F.col("text").substr(
-            done["at"] + 1, F.length("text"))))
-    return (docs.join(spans, "doc_id", "left")
-            .withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut))
-            .select(*docs.columns))
+        lambda done: F.concat(done["kept"], F.col("doc.text").substr(
+            done["at"] + 1, F.length("doc.text"))))
+    text = F.when(F.col("cut.spans").isNull(), F.col("doc.text")).otherwise(cut)
+    return (docs.alias("doc").join(spans.alias("cut"), F.col("doc.doc_id") == F.col("cut.doc_id"),
+                                   "left")
+            .select(*(text.alias(c) if c == "text" else F.col(f"doc.{c}") for c in docs.columns)))
