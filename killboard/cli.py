@@ -5,7 +5,7 @@ package with ``--py-files``), or ``python -m killboard <action> ...`` locally.
 
 Actions:
 
-- ``process``: the daily run for one day (validate, store both boards, roll
+- ``process``: the daily run for one day, from the log table or a raw log file (validate, store both boards, roll
   the seven latest stored days, write both reports).
 - ``generate-matches``: write a synthetic log as headerless CSV, optionally
   with a share of damaged rows.
@@ -32,7 +32,9 @@ def parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="action", required=True)
 
     run = sub.add_parser("process", help="daily run for one day")
-    run.add_argument("--tables", required=True, help="folder of match_log and operator_catalogue")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder of match_log and operator_catalogue")
+    source.add_argument("--log", help="raw headerless log file or folder; all of it is the day's")
     run.add_argument("--store", required=True, help="board store folder")
     run.add_argument("--reports", required=True, help="folder for the two text reports")
     run.add_argument("--day", type=_date, default=C.DEFAULT_DAY)
@@ -55,10 +57,13 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None, spark=None) -> None:
     """Run one action; ``spark`` defaults to a new session."""
+    from pyspark.sql import functions as F
+
     from killboard.operators import leaderboards as L
     from killboard.operators import synthetic as G
     from killboard.operators.validation import validate_log
     from killboard.plans.boards import process_daily_log
+    from killboard.plans.ingest import parsed_valid_log, read_raw_log_files
     from killboard.session import build_session
     from killboard.sources import csv_files
     from killboard.sources import tables as T
@@ -67,7 +72,12 @@ def main(argv: list[str] | None = None, spark=None) -> None:
     args = parser().parse_args(argv)
     spark = spark or build_session()
     if args.action == "process":
-        log, rules = T.read_match_log(spark, args.tables), T.load_rules(spark, args.tables)
+        if args.log:
+            rules = C.Rules()
+            log = parsed_valid_log(read_raw_log_files(spark, args.log), rules).withColumn(
+                "log_date", F.lit(args.day))
+        else:
+            log, rules = T.read_match_log(spark, args.tables), T.load_rules(spark, args.tables)
         process_daily_log(spark, log, rules, BoardStore(spark, args.store), args.day,
                           args.reports).write.format("noop").mode("overwrite").save()
     elif args.action == "generate-matches":

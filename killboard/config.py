@@ -88,9 +88,6 @@ MATCH_BOARD_SCHEMA = T.StructType([
     T.StructField("stored_at", T.TimestampType()),
 ])
 
-# Size limit for a dimension that is turned into a literal list or broadcast.
-MAX_LITERAL_CATALOGUE = 10_000
-
 
 @dataclass(frozen=True)
 class Rules:

@@ -2,9 +2,8 @@
 
 A line is one record; one trailing carriage return is not part of it.
 Fields are separated by commas, and a field wholly in double quotes is
-unquoted.  A quote that opens a field and is never closed swallows the
-rest of the line into that field, as a CSV reader would, so such a line
-has fewer fields than it seems.  Fields 1 to 4 are ``player_id``,
+unquoted.  A quote that opens any field and is never closed makes the whole
+line useless: it counts as having no fields.  Fields 1 to 4 are ``player_id``,
 ``match_id``, ``operator_id`` and ``nb_kills``; later fields are ignored
 and missing or empty ones are null.  A number is an optional sign then
 decimal digits (``+3`` and ``014`` are 3 and 14); anything else, such as
@@ -47,8 +46,9 @@ def parse_lines(lines: DataFrame, line_col: str = "line",
     rejected by the rules rather than overflowing a narrower type.
     """
     text = F.regexp_replace(F.col(line_col), "\r\\z", "")
-    closed_removed = F.regexp_replace(text, r'"[^"]*"', "")
-    n_fields = F.size(F.split(F.substring_index(closed_removed, '"', 1), ",", -1))
+    closed_removed = F.regexp_replace(text, r'(^|,)(?:"[^"]*+")++', "$1")
+    n_fields = F.when(closed_removed.rlike('(^|,)"'), 0).otherwise(
+        F.size(F.split(closed_removed, ",", -1)))
     unquoted = F.transform(
         F.split(text, ",", 5),
         lambda f: F.nullif(F.regexp_replace(f, r'^"(.*)"\z', "$1"), F.lit("")))

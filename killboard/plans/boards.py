@@ -70,30 +70,35 @@ def store_daily_boards(store: S.BoardStore, valid: DataFrame,
     Both boards read the same validated rows, so the five columns they use
     are kept (memory, then local disk) while the two writes run, and the
     log is scanned and validated once; a lost executor's share is rebuilt
-    from the scan.  Dates listed in ``days`` are replaced even when they
+    from the scan.  The operator board is written last: a date that has one
+    has both, whenever a run stops.  Dates listed in ``days`` are replaced even when they
     have no valid row.
     """
     days = list(days)
     shared = valid.select("log_date", "match_id", "player_id", "operator_id", "nb_kills") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.replace_days(S.OPERATOR, daily_operator_boards(shared), days)
         store.replace_days(S.MATCH, daily_match_boards(shared), days)
+        store.replace_days(S.OPERATOR, daily_operator_boards(shared), days)
     finally:
         shared.unpersist()
 
 
-def rolling_operator_board(current: DataFrame, as_of: dt.date,
-                           n_days: int = C.ROLLING_DAYS) -> DataFrame:
-    """Merge the ``n_days`` latest stored operator boards up to ``as_of``."""
-    dates = S.latest_dates(current, as_of, n_days)
+def rolling_operator_board(current: DataFrame, as_of: dt.date, n_days: int = C.ROLLING_DAYS,
+                           stored: DataFrame | None = None) -> DataFrame:
+    """Merge the ``n_days`` latest stored operator boards up to ``as_of``.
+
+    ``stored`` lists the stored dates where some have empty boards, which
+    ``current`` can't show.
+    """
+    dates = S.latest_dates(current if stored is None else stored, as_of, n_days)
     return L.merge_operator_boards(current.where(F.col("board_date").isin(dates)))
 
 
-def rolling_match_board(current: DataFrame, as_of: dt.date,
-                        n_days: int = C.ROLLING_DAYS) -> DataFrame:
-    """Merge the ``n_days`` latest stored match boards up to ``as_of``."""
-    dates = S.latest_dates(current, as_of, n_days)
+def rolling_match_board(current: DataFrame, as_of: dt.date, n_days: int = C.ROLLING_DAYS,
+                        stored: DataFrame | None = None) -> DataFrame:
+    """Merge match boards as ``rolling_operator_board`` does operator boards."""
+    dates = S.latest_dates(current if stored is None else stored, as_of, n_days)
     return L.merge_match_boards(current.where(F.col("board_date").isin(dates)))
 
 
@@ -132,14 +137,17 @@ def rolling_history_replay(current: DataFrame, n_days: int = C.ROLLING_DAYS,
     return L.merge_operator_boards(entries, k, by=["as_of"])
 
 
-def board_reconciliation(valid: DataFrame, current: DataFrame) -> DataFrame:
+def board_reconciliation(log: DataFrame, rules: C.Rules, current: DataFrame) -> DataFrame:
     """Stored operator entries checked against the log for dates having both.
 
+    A date whose log rows are all invalid counts as well; its entries are absent.
+
     Only log rows whose (date, match, operator) is a stored entry are
     aggregated: a semi join against the stored entries (a few thousand a
     day) comes first, so the recomputation never groups the whole log.
     """
-    log_dates = valid.select(F.col("log_date").alias("board_date")).distinct()
+    valid = validate_log(log, rules)
+    log_dates = log.select(F.col("log_date").alias("board_date")).distinct()
     stored = current.join(log_dates, "board_date", "left_semi")
     keys = stored.select(F.col("board_date").alias("log_date"), "match_id", "operator_id")
     relevant = valid.join(keys, ["log_date", "match_id", "operator_id"], "left_semi")
@@ -164,10 +172,14 @@ def process_daily_log(spark: SparkSession, log: DataFrame, rules: C.Rules, store
     """
     day_log = validate_log(log.where(F.col("log_date") == F.lit(day)), rules)
     store_daily_boards(store, day_log, [day])
-    op_board = rolling_operator_board(store.read(S.OPERATOR), day)
-    match_board = rolling_match_board(store.read(S.MATCH), day)
-    reports.write_report(reports.operator_report_lines(op_board), f"{report_dir}/operator_report")
-    reports.write_report(reports.match_report_lines(match_board), f"{report_dir}/match_report")
+    op_board = rolling_operator_board(store.read(S.OPERATOR), day,
+                                      stored=store.stored_dates(S.OPERATOR))
+    match_board = rolling_match_board(store.read(S.MATCH), day,
+                                      stored=store.stored_dates(S.MATCH))
+    reports.write_report(reports.operator_report_lines(op_board),
+                         f"{report_dir}/operator_report_{day:%Y%m%d}")
+    reports.write_report(reports.match_report_lines(match_board),
+                         f"{report_dir}/match_report_{day:%Y%m%d}")
     return (op_board.select(F.lit("operator").alias("board"), "operator_id", "rank", "match_id",
                             F.col("nb_kills").cast("double"), "board_date")
             .unionByName(match_board.select(
@@ -187,7 +199,7 @@ def resume_daily_processing(log: DataFrame, rules: C.Rules, store: S.BoardStore)
     missing = sorted(r.log_date for r in log_dates.join(stored, "log_date", "left_anti").collect())
     if missing:
         valid = validate_log(log.where(F.col("log_date").isin(missing)), rules)
-        store_daily_boards(store, valid)
+        store_daily_boards(store, valid, missing)
     return store_entries(store)
 
 
@@ -284,7 +296,7 @@ def board_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     """Stored operator boards checked against the log where both exist."""
     log, rules = T.read_match_log(spark, root), T.load_rules(spark, root)
     current = S.current_versions(T.read_operator_board_history(spark, root))
-    return board_reconciliation(validate_log(log, rules), current)
+    return board_reconciliation(log, rules, current)
 
 
 def export_daily_boards_csv_job(spark: SparkSession, root: str) -> DataFrame:

@@ -99,7 +99,7 @@ WHERE r <= 100"""
 BOARD_RECONCILIATION_SQL = f"""
 WITH {VALID_LOG_CTE},
 cur AS ({CURRENT_OPERATOR_BOARDS_SQL}),
-stored AS (SELECT * FROM cur WHERE board_date IN (SELECT DISTINCT log_date FROM valid)),
+stored AS (SELECT * FROM cur WHERE board_date IN (SELECT log_date FROM match_log)),
 means AS (SELECT log_date, match_id, operator_id, avg(nb_kills)::DOUBLE AS recomputed_kills
           FROM valid GROUP BY 1, 2, 3)
 SELECT s.board_date AS log_date, s.operator_id, s.match_id,

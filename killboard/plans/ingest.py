@@ -58,19 +58,26 @@ def raw_line_rejects(lines: DataFrame, rules: C.Rules) -> DataFrame:
             .where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason"))
 
 
-def write_quarantine(log: DataFrame, rules: C.Rules, path: str) -> tuple[str, str]:
+def write_quarantine(log: DataFrame, rules: C.Rules, path: str) -> None:
     """Split the log into a clean table and a quarantine in one pass.
 
     Both are partitions of one write, ``part=clean`` and
     ``part=quarantine``, each by log date; the quarantine keeps the first
-    failed rule as ``reason``.  Returns the two table folders.
+    failed rule as ``reason``.  A part without rows has no folder.
     """
     tagged = (log.withColumn("reason", V.first_failed_rule(rules))
               .withColumn("part", F.when(F.col("reason").isNull(), "clean")
                           .otherwise("quarantine")))
     (tagged.hint("rebalance", "part", "log_date").write.mode("overwrite")
      .partitionBy("part", "log_date").parquet(path))
-    return f"{path}/part=clean", f"{path}/part=quarantine"
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantined rows written by :func:`write_quarantine`, none if all were clean."""
+    columns = [*C.MATCH_LOG_SCHEMA.fields, Ty.StructField("reason", Ty.StringType())]
+    schema = Ty.StructType([*columns, Ty.StructField("part", Ty.StringType())])
+    return (spark.read.schema(schema).parquet(path).where(F.col("part") == "quarantine")
+            .select(*[f.name for f in columns]))
 
 
 def shard_by_match_prefix(valid: DataFrame, path: str, n: int = 3) -> None:
@@ -112,11 +119,9 @@ def raw_line_rejects_job(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_invalid_rows_job(spark: SparkSession, root: str) -> DataFrame:
     """Write clean and quarantined rows; return the quarantine read back."""
     rules = T.load_rules(spark, root)
-    _, quarantine_path = write_quarantine(T.read_match_log(spark, root), rules,
-                                          scratch_dir(spark, "quarantine"))
-    schema = Ty.StructType(C.MATCH_LOG_SCHEMA.fields + [Ty.StructField("reason", Ty.StringType())])
-    return (spark.read.schema(schema).parquet(quarantine_path)
-            .select(*[f.name for f in schema.fields]))
+    out = scratch_dir(spark, "quarantine")
+    write_quarantine(T.read_match_log(spark, root), rules, out)
+    return read_quarantine(spark, out)
 
 
 def export_match_log_csv_job(spark: SparkSession, root: str) -> DataFrame:

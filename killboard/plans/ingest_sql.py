@@ -7,8 +7,8 @@ WITH l AS (
   SELECT file_name, line_no, regexp_replace(line, chr(13) || '$', '') AS t FROM log_lines),
 f AS (
   SELECT file_name, line_no, t = '' AS blank,
-    CASE WHEN t = '' THEN 0 ELSE
-      len(string_split(split_part(regexp_replace(t, '"[^"]*"', '', 'g'), '"', 1), ',')) END
+    CASE WHEN t = '' OR regexp_matches(regexp_replace(t, '(^|,)("[^"]*")+', '\1', 'g'), '(^|,)"')
+      THEN 0 ELSE len(string_split(regexp_replace(t, '(^|,)("[^"]*")+', '\1', 'g'), ',')) END
       AS n_fields,
     list_transform(string_split(t, ','), lambda x: nullif(regexp_replace(x, '^"(.*)"$', '\1'), ''))
       AS fs,

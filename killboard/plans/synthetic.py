@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from killboard import config as C
 from killboard.operators import leaderboards as L
-from killboard.operators import profiling as P
 from killboard.operators import synthetic as G
 from killboard.operators.validation import validate_log
 from killboard.plans.boards import store_entries
@@ -66,21 +65,6 @@ def backfill_daily_results_job(spark: SparkSession, root: str) -> DataFrame:
     return store_entries(store)
 
 
-def generate_match_log_job(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """A synthetic log shaped like the stored one.
-
-    As many matches as the valid log holds, with rows per match drawn
-    from the log's own mean and sample deviation (the profile figures
-    that calibrate the generator).
-    """
-    stats = P.profile_match_size_stats(_valid(spark, root)).first()
-    n = int(stats["n_matches"] or 0)
-    mean = float(stats["mean_rows"] or C.ROWS_PER_MATCH_MEAN)
-    std = float(stats["std_rows"] or C.ROWS_PER_MATCH_STD)
-    return G.generate_match_log(spark, n, seed, mean, std,
-                                operator_ids=T.load_rules(spark, root).operator_ids)
-
-
 def approx_distinct_players_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct players and matches per log date (HyperLogLog++, 1% error)."""
     return _valid(spark, root).groupBy("log_date").agg(

@@ -62,11 +62,13 @@ class BoardStore:
         Rows with a null ``match_id`` only mark a day stored as empty and
         are left out.  A board never stored reads as an empty table.
         """
+        return self._rows(board).where(F.col("match_id").isNotNull())
+
+    def _rows(self, board: str) -> DataFrame:
         schema = _SCHEMAS[board]
         if not self._exists(self.path(board)):
             return self.spark.createDataFrame([], schema)
-        return (self.spark.read.schema(schema).parquet(self.path(board))
-                .where(F.col("match_id").isNotNull()))
+        return self.spark.read.schema(schema).parquet(self.path(board))
 
     def create(self, operator_rows: DataFrame | None = None,
                match_rows: DataFrame | None = None) -> "BoardStore":
@@ -85,8 +87,8 @@ class BoardStore:
         return self.create(current_versions(operator_history), current_versions(match_history))
 
     def stored_dates(self, board: str) -> DataFrame:
-        """Dates with a stored, non-empty board."""
-        return self.read(board).select("board_date").distinct()
+        """Dates with a stored board, empty ones too."""
+        return self._rows(board).select("board_date").distinct()
 
     def replace_days(self, board: str, rows: DataFrame, days: Iterable[dt.date] = ()) -> None:
         """Store the boards in ``rows`` (one or more dates), replacing those dates.

@@ -9,6 +9,8 @@ write by default, which would change padded ids.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,11 +27,9 @@ _LOG_CSV_COMMON = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# An empty string is written as "".  On reading, a quoted empty field first
-# becomes a marker (an unquoted empty one is null) and the marker becomes "".
-_EMPTY_MARKER = "\u0000"
 _LOG_CSV_WRITE = {**_LOG_CSV_COMMON, "emptyValue": '""'}
-_LOG_CSV_READ = {**_LOG_CSV_COMMON, "emptyValue": _EMPTY_MARKER, "multiLine": "true"}
+# Only a line feed ends a line: a reader left to guess would take a carriage return in an id.
+_LOG_CSV_READ = {**_LOG_CSV_COMMON, "multiLine": "true", "lineSep": "\n"}
 
 
 def write_log_csv(log: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -48,13 +48,16 @@ def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read log files written by :func:`write_log_csv` with the declared schema.
 
     The log date comes from each folder name.  Records may span lines only
-    inside quotes, which is why the reader runs in multi-line mode.
+    inside quotes, which is why the reader runs in multi-line mode.  A quoted
+    empty field is an empty string and an unquoted one is null; the reader
+    first turns the former into a marker that is drawn anew for each call.
     """
+    marker = uuid.uuid4().hex
     schema = T.StructType(C.LOG_LINE_SCHEMA.fields + [T.StructField("log_date", T.DateType())])
-    df = spark.read.schema(schema).options(**_LOG_CSV_READ).csv(path)
+    df = spark.read.schema(schema).options(**_LOG_CSV_READ, emptyValue=marker).csv(path)
 
     def restore(c: str):
-        return F.when(F.col(c) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c)
+        return F.when(F.col(c) == marker, F.lit("")).otherwise(F.col(c)).alias(c)
     return df.select("log_date", restore("player_id"), restore("match_id"), "operator_id",
                      "nb_kills")
 

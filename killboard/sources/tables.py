@@ -42,17 +42,12 @@ def read_match_board_history(spark: SparkSession, root: str) -> DataFrame:
 def catalogue_rules(catalogue: DataFrame) -> C.Rules:
     """Validity rules whose operator list is the catalogue's ids.
 
-    The catalogue is a dimension of playable characters; its size is
-    checked before it becomes a literal ``IN`` list, which Spark turns into
-    an ``InSet`` pushed to the scan.
+    The log stores an operator in 16 bits, so only ids in that range can
+    match: at most 65,536, whatever the catalogue holds.  They become a
+    literal ``IN`` list, which Spark turns into an ``InSet`` pushed to the scan.
     """
     ids = catalogue.select(F.col("operator_id").cast("int").alias("operator_id")) \
-        .where(F.col("operator_id").isNotNull()).distinct() \
-        .limit(C.MAX_LITERAL_CATALOGUE + 1).collect()
-    if len(ids) > C.MAX_LITERAL_CATALOGUE:
-        raise ValueError(
-            f"operator catalogue holds more than {C.MAX_LITERAL_CATALOGUE} ids; "
-            "validate with a semi join against it instead")
+        .where(F.col("operator_id").between(-2 ** 15, 2 ** 15 - 1)).distinct().collect()
     return C.Rules(operator_ids=tuple(sorted(r.operator_id for r in ids)))
 
 

@@ -28,11 +28,26 @@ def test_generate_then_process_then_backfill(spark, data_dir, tmp_path):
     store, out_reports = str(tmp_path / "store"), str(tmp_path / "reports")
     cli.main(["process", "--tables", str(tables), "--store", store, "--reports", out_reports,
               "--day", "2024-10-27"], spark)
-    assert len(reports.read_report(spark, f"{out_reports}/match_report")) == 10
-    assert len(reports.read_report(spark, f"{out_reports}/operator_report")) > 0
+    assert len(reports.read_report(spark, f"{out_reports}/match_report_20241027")) == 10
+    assert len(reports.read_report(spark, f"{out_reports}/operator_report_20241027")) > 0
 
     cli.main(["backfill", "--tables", str(tables), "--store", store], spark)
     dates = {r.board_date for r in BoardStore(spark, store).read(MATCH).collect()}
     assert dates == {dt.date(2024, 10, 17) + dt.timedelta(days=i) for i in range(10)} | {
         dt.date(2024, 10, 27)}
     assert BoardStore(spark, store).read(OPERATOR).count() > 0
+
+
+def test_raw_log_files_give_dated_reports(spark, tmp_path):
+    store, out = str(tmp_path / "store"), tmp_path / "reports"
+    player, match = "0a1b2c3d-0000-4000-8000-00000000000{}", "0a1b2c3d-1111-4111-9111-11111111111{}"
+    for day in (1, 2):  # made-up log lines
+        log = tmp_path / f"day{day}.log"
+        log.write_text(f"{player.format(1)},{match.format(day)},14,{day}\nbroken,line\n")
+        cli.main(["process", "--log", str(log), "--store", store, "--reports", str(out),
+                  "--day", f"2024-10-0{day}"], spark)
+    assert sorted(p.name for p in out.iterdir()) == [
+        "match_report_20241001", "match_report_20241002",
+        "operator_report_20241001", "operator_report_20241002"]
+    assert {r.match_id: r.nb_kills for r in BoardStore(spark, store).read(MATCH).collect()} == {
+        match.format(1): 1, match.format(2): 2}

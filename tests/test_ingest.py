@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from killboard import config as C
 from killboard.operators.validation import validate_log
 from killboard.plans import ingest as I
+from killboard.sources import csv_files
 from killboard.streaming import ingest as IN
 
 P = "00000000-0000-4000-8000-000000000001"
@@ -32,9 +33,9 @@ def log_rows(spark):
 
 def test_clean_and_quarantine_hold_every_row_once(spark, tmp_path):
     log = log_rows(spark)
-    clean, quarantine = I.write_quarantine(log, C.Rules(), str(tmp_path / "q"))
-    clean_rows = spark.read.schema(C.MATCH_LOG_SCHEMA).parquet(clean)
-    quarantined = spark.read.parquet(quarantine)
+    I.write_quarantine(log, C.Rules(), str(tmp_path / "q"))
+    clean_rows = spark.read.schema(C.MATCH_LOG_SCHEMA).parquet(str(tmp_path / "q/part=clean"))
+    quarantined = I.read_quarantine(spark, str(tmp_path / "q"))
     assert Counter(tuple(r) for r in clean_rows.select(*log.columns).collect()) == \
         Counter(tuple(r) for r in validate_log(log).collect())
     assert sorted(r.reason for r in quarantined.collect()) == [
@@ -42,6 +43,22 @@ def test_clean_and_quarantine_hold_every_row_once(spark, tmp_path):
     assert clean_rows.count() + quarantined.count() == log.count()
 
 
+def test_a_clean_log_has_an_empty_quarantine(spark, tmp_path):
+    I.write_quarantine(validate_log(log_rows(spark)), C.Rules(), str(tmp_path / "q"))
+    assert I.read_quarantine(spark, str(tmp_path / "q")).count() == 0
+
+
+def test_csv_keeps_line_breaks_and_control_characters_in_ids(spark, tmp_path):
+    ids = ["a\rb", "a\r\nb", "a\nb", "\u0000", "", None, "x", 'q"', " pad\t", "a,b"]  # made up
+    day = dt.date(2024, 10, 27)
+    log = spark.createDataFrame([(i, i, 14, 1, day) for i in ids],
+                                "player_id string, match_id string, operator_id short, "
+                                "nb_kills short, log_date date")
+    csv_files.write_log_csv(log, str(tmp_path / "csv"))
+    back = csv_files.read_log_csv(spark, str(tmp_path / "csv")).select(log.columns)
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, log.collect()))
+
+
 def test_shards_keep_numeric_looking_prefixes_as_text(spark, tmp_path):
     valid = validate_log(log_rows(spark))
     path = str(tmp_path / "shards")

@@ -30,6 +30,10 @@ CASES = [
     (f"{P},{M},14, 3", "null_field"),
     (f"{P},{M},14,3 ", "null_field"),
     (f'"{P},{M},14,3', "too_few_fields"),
+    (f'{P},{M},14,"3', "too_few_fields"),
+    (f'{P},{M},14,3,"abc', "too_few_fields"),
+    (f'{P},{M},14,3,"a""bc', "too_few_fields"),
+    (f'{P}"x,{M},14,3', "bad_player_id"),
     (f"{P},{M},14,", "null_field"),
     (f'"",{M},14,1', "null_field"),
     (f"{P},{M},99999999999999999999999,1", "null_field"),

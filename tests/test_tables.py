@@ -1,9 +1,9 @@
-"""Readers and the size check on the operator catalogue."""
+"""Readers and the rules taken from the operator catalogue."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from killboard import config as C
+from killboard.operators.validation import filter_known_operator
 from killboard.sources import tables as T
 
 
@@ -12,12 +12,12 @@ def test_catalogue_ids_become_the_rules(spark, data_dir):
     assert rules.operator_ids == C.DEFAULT_OPERATOR_IDS
 
 
-def test_an_oversized_catalogue_is_refused(spark):
-    big = spark.range(C.MAX_LITERAL_CATALOGUE + 1).select(
-        F.col("id").alias("operator_id"), F.lit("x").alias("operator_name"),
-        F.lit("attack").alias("side"), F.current_date().alias("added_on"))
-    with pytest.raises(ValueError, match="semi join"):
-        T.catalogue_rules(big)
+def test_a_large_catalogue_validates(spark):
+    big = spark.range(1, 40_000).select(F.col("id").alias("operator_id"))
+    rules = T.catalogue_rules(big.where("operator_id <= 10001 or operator_id > 32767"))
+    assert rules.operator_ids == tuple(range(1, 10_002))
+    rows = spark.createDataFrame([(10_001,), (10_002,)], "operator_id short")
+    assert [r.operator_id for r in filter_known_operator(rows, rules).collect()] == [10_001]
 
 
 def test_tables_are_read_with_their_declared_types(spark, data_dir):
