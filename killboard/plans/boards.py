@@ -17,7 +17,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,21 +66,14 @@ def store_daily_boards(store: S.BoardStore, valid: DataFrame,
                        days: Iterable[dt.date] = ()) -> None:
     """Compute and store both boards of every date in ``valid``.
 
-    Both boards read the same validated rows, so the five columns they use
-    are kept (memory, then local disk) while the two writes run, and the
-    log is scanned and validated once; a lost executor's share is rebuilt
-    from the scan.  The operator board is written last: a date that has one
-    has both, whenever a run stops.  Dates listed in ``days`` are replaced even when they
-    have no valid row.
+    Each board scans the log for the columns that it needs; nothing is kept
+    on executors in between. The operator board is written last: a date that
+    has one has both, whenever a run stops. Dates listed in ``days`` are
+    replaced even when they have no valid row.
     """
     days = list(days)
-    shared = valid.select("log_date", "match_id", "player_id", "operator_id", "nb_kills") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.replace_days(S.MATCH, daily_match_boards(shared), days)
-        store.replace_days(S.OPERATOR, daily_operator_boards(shared), days)
-    finally:
-        shared.unpersist()
+    store.replace_days(S.MATCH, daily_match_boards(valid), days)
+    store.replace_days(S.OPERATOR, daily_operator_boards(valid), days)
 
 
 def rolling_operator_board(current: DataFrame, as_of: dt.date, n_days: int = C.ROLLING_DAYS,

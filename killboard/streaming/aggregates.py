@@ -1,165 +1,27 @@
-"""Streaming aggregates kept as per-epoch partial results.
-
-Each micro-batch is aggregated on its own (sums, counts and maxima are
-decomposable) and written to ``epochs/epoch=<id>`` under the state folder
-in overwrite mode.  A batch replayed after a failure therefore rewrites
-its own folder with the same rows: exactly-once without Spark's state
-store, and with no state kept in executors for keys that stopped
-changing.  Readers combine the latest snapshot with the committed epochs
-after it; only partitions of the affected log dates are read when boards
-are refreshed.
-
-Boards follow each batch: the log dates a batch touched are recomputed
-from the partials and replace their stored boards, whatever the rows'
-arrival order.
+"""Live counts, boards and match scores of a log that streams in.
+
+Counts by hour or by date have few keys, so Spark's own streaming state keeps
+them. Boards and match scores need sums by match and player, whose number
+nothing bounds; they come from the ingested table instead, for the dates that
+received rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from killboard import config as C
 from killboard.functions import validation as V
-from killboard.operators import topk
-from killboard.sources import board_store as S
+from killboard.plans.boards import store_daily_boards
+from killboard.sources.board_store import BoardStore
+from killboard.streaming.ingest import read_ingested
 
 
-class PartialAggregateLog:
-    """Per-epoch partial aggregates of a stream under one folder.
-
-    Batches land in ``epochs/epoch=<id>``.  :meth:`compact` merges
-    everything so far into ``snapshots/through=<id>``; readers then combine
-    the latest snapshot with the epochs after it, so the cost of reading
-    live state stays bounded however long the stream runs.  Nothing is
-    deleted: compaction only adds a snapshot, and rewriting one is
-    idempotent.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
-                 partials: dict[str, Callable[[], Column]], merges: dict[str, str],
-                 partition_by: str | None = None, compact_every: int = 50):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        self.partials = partials
-        self.merges = merges
-        self.partition_by = partition_by
-        self.compact_every = compact_every
-
-    def _write(self, df: DataFrame, path: str) -> None:
-        writer = df.write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        writer.parquet(path)
-
-    def _numbers(self, folder: str, prefix: str) -> list[int]:
-        """Ids of the committed ``prefix=<id>`` folders under ``folder``."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        ids = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith(prefix + "=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
-
-    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """Aggregate one micro-batch and write it as its epoch, replacing any earlier try."""
-        agg = batch.groupBy(*self.keys).agg(*[f().alias(n) for n, f in self.partials.items()])
-        self._write(agg, f"{self.root}/epochs/epoch={epoch_id}")
-        if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
-            self.compact()
-
-    def _merge(self, parts: DataFrame) -> DataFrame:
-        merge = {"sum": F.sum, "max": F.max, "min": F.min}
-        return parts.groupBy(*self.keys).agg(
-            *[merge[how](name).alias(name) for name, how in self.merges.items()])
-
-    def read(self, where: Column | None = None) -> DataFrame:
-        """Combined aggregates over all epochs written so far."""
-        epochs = self._numbers("epochs", "epoch")
-        snapshots = self._numbers("snapshots", "through")
-        columns = [*self.keys, *self.merges]
-        parts = None
-        if snapshots:
-            parts = self.spark.read.parquet(
-                f"{self.root}/snapshots/through={snapshots[-1]}").select(*columns)
-        newer = [e for e in epochs if not snapshots or e > snapshots[-1]]
-        if newer:
-            recent = (self.spark.read.parquet(f"{self.root}/epochs")
-                      .where(F.col("epoch").isin(newer)).select(*columns))
-            parts = recent if parts is None else parts.unionByName(recent)
-        if parts is None:
-            raise ValueError(f"no aggregates written under {self.root} yet")
-        if where is not None:
-            parts = parts.where(where)
-        return self._merge(parts)
-
-    def compact(self) -> None:
-        """Merge the latest snapshot and all later epochs into a new snapshot."""
-        epochs = self._numbers("epochs", "epoch")
-        if not epochs:
-            return
-        self._write(self.read(), f"{self.root}/snapshots/through={epochs[-1]}")
-
-
-def _batch_dates(batch: DataFrame) -> list:
-    """Log dates present in a micro-batch (one per day, a short list)."""
-    return sorted(r.log_date for r in batch.select("log_date").distinct().collect())
-
-
-def operator_stats_log(spark: SparkSession, root: str) -> PartialAggregateLog:
-    """Kill sums and row counts per (date, match, operator)."""
-    return PartialAggregateLog(
-        spark, root, ["log_date", "match_id", "operator_id"],
-        {"kills": lambda: F.sum("nb_kills").cast("long"), "n": lambda: F.count(F.lit(1))},
-        {"kills": "sum", "n": "sum"}, partition_by="log_date")
-
-
-def match_stats_log(spark: SparkSession, root: str) -> PartialAggregateLog:
-    """Kill sums per (date, match, player)."""
-    return PartialAggregateLog(
-        spark, root, ["log_date", "match_id", "player_id"],
-        {"kills": lambda: F.sum("nb_kills").cast("long")}, {"kills": "sum"},
-        partition_by="log_date")
-
-
-def refresh_operator_boards(stats: PartialAggregateLog, store: S.BoardStore, dates: list,
-                            k: int = C.OPERATOR_BOARD_SIZE) -> None:
-    """Recompute and store the operator boards of ``dates`` from the partials."""
-    if not dates:
-        return
-    scores = (stats.read(F.col("log_date").isin(dates))
-              .select(F.col("log_date").alias("board_date"), "match_id", "operator_id",
-                      (F.col("kills") / F.col("n")).alias("nb_kills")))
-    boards = topk.top_k_per_group(scores, ["board_date", "operator_id"],
-                                  [F.desc("nb_kills"), F.asc("match_id")], k)
-    store.replace_days(S.OPERATOR, boards, dates)
-
-
-def refresh_match_boards(stats: PartialAggregateLog, store: S.BoardStore, dates: list,
-                         k: int = C.MATCH_BOARD_SIZE) -> None:
-    """Recompute and store the match boards of ``dates`` from the partials."""
-    if not dates:
-        return
-    best = (stats.read(F.col("log_date").isin(dates))
-            .groupBy("log_date", "match_id").agg(F.max("kills").alias("nb_kills"))
-            .withColumnRenamed("log_date", "board_date"))
-    boards = topk.top_k_per_group(best, ["board_date"], [F.desc("nb_kills"), F.asc("match_id")], k)
-    store.replace_days(S.MATCH, boards, dates)
-
-
-def _start(stream: DataFrame, handle, checkpoint: str, available_now: bool,
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool,
            name: str | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if available_now:
@@ -167,80 +29,72 @@ def _start(stream: DataFrame, handle, checkpoint: str, available_now: bool,
     return writer.start()
 
 
-def start_operator_boards(stream: DataFrame, rules: C.Rules, state: str, store: S.BoardStore,
-                          checkpoint: str, available_now: bool = True,
-                          name: str | None = None) -> StreamingQuery:
-    """Keep each log date's operator board current as valid rows stream in."""
-    stats = operator_stats_log(stream.sparkSession, state)
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        stats.write_batch(batch, epoch_id)
-        refresh_operator_boards(stats, store, _batch_dates(batch))
-
-    return _start(stream.where(V.is_valid(rules)), handle, checkpoint, available_now, name)
-
-
-def start_match_boards(stream: DataFrame, rules: C.Rules, state: str, store: S.BoardStore,
-                       checkpoint: str, available_now: bool = True,
-                       name: str | None = None) -> StreamingQuery:
-    """Keep each log date's match board current as valid rows stream in."""
-    stats = match_stats_log(stream.sparkSession, state)
+def hourly_kill_counts(stream: DataFrame, rules: C.Rules) -> DataFrame:
+    """Valid rows and their kills per UTC clock hour of arrival and operator."""
+    return (stream.where(V.is_valid(rules))
+            .groupBy(F.window("received_at", "1 hour").start.alias("window_start"), "operator_id")
+            .agg(F.count("*").alias("n_rows"), F.sum("nb_kills").alias("total_kills")))
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        stats.write_batch(batch, epoch_id)
-        refresh_match_boards(stats, store, _batch_dates(batch))
 
-    return _start(stream.where(V.is_valid(rules)), handle, checkpoint, available_now, name)
+def daily_ingest_counts(stream: DataFrame, rules: C.Rules) -> DataFrame:
+    """All rows, valid rows and the latest arrival per log date."""
+    return stream.groupBy("log_date").agg(
+        F.count("*").alias("raw_rows"), F.count_if(V.is_valid(rules)).alias("valid_rows"),
+        F.max("received_at").alias("last_received_at"))
 
 
-def live_match_stats_log(spark: SparkSession, root: str) -> PartialAggregateLog:
-    """Rows, kills and latest arrival per (match, player)."""
-    return PartialAggregateLog(
-        spark, root, ["match_id", "player_id"],
-        {"n": lambda: F.count(F.lit(1)), "kills": lambda: F.sum("nb_kills").cast("long"),
-         "last": lambda: F.max("received_at")},
-        {"n": "sum", "kills": "sum", "last": "max"})
+def start_counts(counts: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                 name: str | None = None) -> StreamingQuery:
+    """Append the counts that each micro-batch changed to ``table``, with the batch's number.
 
+    ``counts`` is a streaming aggregate without a watermark, so no row comes
+    too late. A batch repeated after a failure appends equal rows again, which
+    ``read_counts`` tolerates.
+    """
+    spark = counts.sparkSession
+    (spark.createDataFrame([], counts.schema).withColumn("batch_id", F.lit(0).cast("bigint"))
+     .write.mode("ignore").parquet(table))  # readable before the first rows arrive
 
-def live_match_scores(stats: PartialAggregateLog) -> DataFrame:
-    """Per match: rows, best player's kills, total kills and latest arrival."""
-    return stats.read().groupBy("match_id").agg(
-        F.sum("n").cast("long").alias("n_rows"),
-        F.max("kills").cast("long").alias("best_player_kills"),
-        F.sum("kills").cast("long").alias("total_kills"),
-        F.max("last").alias("last_received_at"))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").parquet(table))
 
+    return _start(counts.writeStream.outputMode("update").foreachBatch(append), checkpoint,
+                  available_now, name)
 
-def hourly_stats_log(spark: SparkSession, root: str) -> PartialAggregateLog:
-    """Rows and kills per (arrival hour, operator)."""
-    return PartialAggregateLog(
-        spark, root, ["window_start", "operator_id"],
-        {"n_rows": lambda: F.count(F.lit(1)), "total_kills": lambda: F.sum("nb_kills").cast("long")},
-        {"n_rows": "sum", "total_kills": "sum"})
 
+def read_counts(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """The latest counts of each key that ``start_counts`` has written."""
+    rows = spark.read.parquet(table)
+    counts = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*counts), "batch_id").alias("latest"))
+            .select(*keys, "latest.*"))
 
-def daily_ingest_stats_log(spark: SparkSession, root: str) -> PartialAggregateLog:
-    """Raw rows, valid rows and latest arrival per log date."""
-    return PartialAggregateLog(
-        spark, root, ["log_date"],
-        {"raw_rows": lambda: F.count(F.lit(1)),
-         "valid_rows": lambda: F.sum(F.col("_valid").cast("long")),
-         "last_received_at": lambda: F.max("received_at")},
-        {"raw_rows": "sum", "valid_rows": "sum", "last_received_at": "max"})
 
+def start_boards(spark: SparkSession, table: str, store: BoardStore, checkpoint: str,
+                 available_now: bool = True, name: str | None = None) -> StreamingQuery:
+    """Keep both boards of each log date current while an ingest job fills ``table``.
 
-def start_partial_log(stream: DataFrame, stats: PartialAggregateLog, checkpoint: str,
-                      available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Feed a stream's micro-batches into a partial-aggregate log."""
-    return _start(stream, stats.write_batch, checkpoint, available_now, name)
+    A micro-batch only tells which dates have new rows. Their boards are
+    computed from all rows ingested so far and replace the stored ones, so
+    late rows count and a repeated batch changes nothing.
+    """
+    added = spark.readStream.schema(C.MATCH_LOG_SCHEMA).parquet(table).select("log_date")
 
+    def refresh(batch: DataFrame, _: int) -> None:
+        days = [r.log_date for r in batch.distinct().collect()]
+        if days:
+            rows = read_ingested(spark, table).where(F.col("log_date").isin(days))
+            store_daily_boards(store, rows, days)
 
-def hourly_input(stream: DataFrame, rules: C.Rules) -> DataFrame:
-    """Valid streamed rows keyed by the UTC clock hour of their arrival."""
-    return (stream.where(V.is_valid(rules))
-            .withColumn("window_start", F.window("received_at", "1 hour").start))
+    return _start(added.writeStream.foreachBatch(refresh), checkpoint, available_now, name)
 
 
-def ingest_health_input(stream: DataFrame, rules: C.Rules) -> DataFrame:
-    """Every streamed row with its validity flag."""
-    return stream.withColumn("_valid", V.is_valid(rules))
+def match_scores(valid: DataFrame) -> DataFrame:
+    """Per match: rows, the best player's kills, all kills and the latest arrival."""
+    players = valid.groupBy("match_id", "player_id").agg(
+        F.count("*").alias("n"), F.sum("nb_kills").alias("kills"),
+        F.max("received_at").alias("last"))
+    return players.groupBy("match_id").agg(
+        F.sum("n").alias("n_rows"), F.max("kills").alias("best_player_kills"),
+        F.sum("kills").alias("total_kills"), F.max("last").alias("last_received_at"))

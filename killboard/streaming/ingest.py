@@ -18,8 +18,8 @@ from killboard.operators.validation import validate_log
 
 
 def read_log_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
-    """Parquet files of log rows landing in a folder, read as a stream, oldest first."""
-    reader = spark.readStream.schema(C.MATCH_LOG_SCHEMA)
+    """Parquet files of log rows landing in a folder or its subfolders, oldest first."""
+    reader = spark.readStream.schema(C.MATCH_LOG_SCHEMA).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(landing)

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from killboard import config as C
-from killboard.functions.validation import is_valid
 from killboard.operators import synthetic as G
 from killboard.operators.validation import validate_log
 from killboard.plans import boards as B
@@ -52,59 +51,49 @@ def test_ingest_survives_a_restart(spark, batches, tmp_path):
 
 
 def test_live_boards_equal_batch_boards(spark, batches, tmp_path):
-    landing = str(tmp_path / "landing")
-    store = S.BoardStore(spark, str(tmp_path / "store")).create()
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    store = S.BoardStore(spark, str(tmp_path / "store"))
+
+    def catch_up():
+        IN.start_log_ingest(IN.read_log_stream(spark, landing, 1), C.Rules(), table,
+                            str(tmp_path / "ingest")).awaitTermination()
+        AG.start_boards(spark, table, store, str(tmp_path / "boards")).awaitTermination()
+
     for b in batches[:2]:
         land(b, landing)
-    stream = IN.read_log_stream(spark, landing, 1)
-    AG.start_operator_boards(stream, C.Rules(), str(tmp_path / "state"), store,
-                             str(tmp_path / "ckpt")).awaitTermination()
+    catch_up()
     land(batches[2], landing)
-    stream = IN.read_log_stream(spark, landing, 1)
-    AG.start_operator_boards(stream, C.Rules(), str(tmp_path / "state"), store,
-                             str(tmp_path / "ckpt")).awaitTermination()
-    AG.start_match_boards(IN.read_log_stream(spark, landing, 2), C.Rules(),
-                          str(tmp_path / "mstate"), store, str(tmp_path / "mckpt")).awaitTermination()
+    catch_up()
     whole = validate_log(batches[0].unionByName(batches[1]).unionByName(batches[2]))
-    expected_ops = B.daily_operator_boards(whole).drop("rank")
-    got_ops = store.read(S.OPERATOR).drop("stored_at")
-    assert sorted(got_ops.select(*expected_ops.columns).collect()) == sorted(expected_ops.collect())
-    expected_matches = B.daily_match_boards(whole).drop("rank")
-    got_matches = store.read(S.MATCH).select(*expected_matches.columns)
-    assert sorted(got_matches.collect()) == sorted(expected_matches.collect())
+    for board, expected in ((S.OPERATOR, B.daily_operator_boards(whole)),
+                            (S.MATCH, B.daily_match_boards(whole))):
+        expected = expected.drop("rank")
+        got = store.read(board).select(*expected.columns)
+        assert sorted(got.collect()) == sorted(expected.collect())
 
 
-def test_live_match_scores_and_hourly_counts(spark, batches, tmp_path):
-    landing = str(tmp_path / "landing")
-    for b in batches:
-        land(b, landing)
-    live = AG.live_match_stats_log(spark, str(tmp_path / "live"))
-    AG.start_partial_log(IN.read_log_stream(spark, landing, 1).where(is_valid(C.Rules())),
-                         live, str(tmp_path / "c1")).awaitTermination()
-    whole = validate_log(batches[0].unionByName(batches[1]).unionByName(batches[2]))
-    scores = {r.match_id: (r.n_rows, r.total_kills) for r in AG.live_match_scores(live).collect()}
-    expected = {r.match_id: (r["n"], r["k"]) for r in whole.groupBy("match_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("nb_kills").alias("k")).collect()}
-    assert scores == expected
-    hourly = AG.hourly_stats_log(spark, str(tmp_path / "hourly"))
-    AG.start_partial_log(AG.hourly_input(IN.read_log_stream(spark, landing, 1), C.Rules()),
-                         hourly, str(tmp_path / "c2")).awaitTermination()
-    assert hourly.read().agg(F.sum("n_rows")).first()[0] == whole.count()
-    assert hourly.read().select("window_start").distinct().count() == 3
-
-
-def test_compacted_state_reads_the_same(spark, batches, tmp_path):
+def test_match_scores(spark):
+    early, late = dt.datetime(2024, 10, 27, 8), dt.datetime(2024, 10, 27, 9)
+    rows = spark.createDataFrame(
+        [("m", "a", 3, early), ("m", "a", 2, late), ("m", "b", 4, early), ("n", "b", 0, early)],
+        "match_id string, player_id string, nb_kills smallint, received_at timestamp")
+    assert sorted(map(tuple, AG.match_scores(rows).collect())) == [
+        ("m", 3, 5, 9, late), ("n", 1, 0, 0, early)]
+
+
+def test_counts_survive_a_restart(spark, batches, tmp_path):
     landing = str(tmp_path / "landing")
-    for b in batches:
-        land(b, landing)
-    live = AG.live_match_stats_log(spark, str(tmp_path / "live"))
-    live.compact_every = 2
-    AG.start_partial_log(IN.read_log_stream(spark, landing, 1).where(is_valid(C.Rules())),
-                         live, str(tmp_path / "c1")).awaitTermination()
-    assert live._numbers("snapshots", "through") == [2]
-    before = sorted(AG.live_match_scores(live).collect())
-    live.compact()
-    assert live._numbers("snapshots", "through") == [2]
-    whole = validate_log(batches[0].unionByName(batches[1]).unionByName(batches[2]))
-    assert sorted(AG.live_match_scores(live).collect()) == before
-    assert AG.live_match_scores(live).agg(F.sum("n_rows")).first()[0] == whole.count()
+    kinds = {"hours": (AG.hourly_kill_counts, ["window_start", "operator_id"]),
+             "days": (AG.daily_ingest_counts, ["log_date"])}
+    for part in (batches[:2], batches[2:]):
+        for b in part:
+            land(b, landing)
+        for name, (count, _) in kinds.items():
+            AG.start_counts(count(IN.read_log_stream(spark, landing, 1), C.Rules()),
+                            str(tmp_path / name), str(tmp_path / f"{name}-ckpt")).awaitTermination()
+    whole = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    for name, (count, keys) in kinds.items():
+        got = AG.read_counts(spark, str(tmp_path / name), keys)
+        assert sorted(got.collect()) == sorted(count(whole, C.Rules()).collect())
+    hours = AG.read_counts(spark, str(tmp_path / "hours"), kinds["hours"][1])
+    assert hours.select("window_start").distinct().count() == 3
