@@ -78,24 +78,25 @@ def operator_daily_usage(valid: DataFrame, catalogue: DataFrame,
                          operator_ids: tuple[int, ...]) -> DataFrame:
     """Daily pick share of each catalogue operator, unplayed ones at zero.
 
-    Counts are aggregated per (date, operator) first; the grid of dates by
-    catalogue operators is built by exploding the checked, literal id list
-    over the few dates, so no cross join is needed.
+    The log is read once: its counts per (date, operator) are gathered by date,
+    at most one for each operator, and every catalogue id looks up its own.
     """
     usage = valid.groupBy("log_date", "operator_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("match_id").alias("n_matches"))
-    grid = (valid.select("log_date").distinct()
-            .withColumn("operator_id",
-                        F.explode(F.array(*[F.lit(i).cast("smallint") for i in operator_ids]))))
+    days = usage.groupBy("log_date").agg(
+        F.map_from_entries(F.collect_list(
+            F.struct("operator_id", F.struct("n_rows", "n_matches")))).alias("played"),
+        F.sum("n_rows").alias("day_rows"))
+    ids = F.array(*[F.lit(i).cast("smallint") for i in operator_ids])
     names = catalogue.select(F.col("operator_id").cast("smallint").alias("operator_id"),
                              "operator_name", "side")
-    w = Window.partitionBy("log_date")
-    return (grid.join(usage, ["log_date", "operator_id"], "left")
+    own = F.try_element_at("played", F.col("operator_id"))
+    n_rows = F.coalesce(own["n_rows"], F.lit(0)).cast("long")
+    return (days.withColumn("operator_id", F.explode(ids))
             .join(F.broadcast(names), "operator_id", "left")
-            .select("log_date", "operator_id", "operator_name", "side",
-                    F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-                    F.coalesce("n_matches", F.lit(0)).cast("long").alias("n_matches"))
-            .withColumn("share", F.col("n_rows") / F.sum("n_rows").over(w)))
+            .select("log_date", "operator_id", "operator_name", "side", n_rows.alias("n_rows"),
+                    F.coalesce(own["n_matches"], F.lit(0)).cast("long").alias("n_matches"),
+                    (n_rows / F.col("day_rows")).alias("share")))
 
 
 def operator_kill_rate_by_day(valid: DataFrame) -> DataFrame:

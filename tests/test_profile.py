@@ -36,3 +36,13 @@ def test_profile_log_sections(spark, data_dir, dataset):
     assert section["match_size_stats"] == pytest.approx({
         "mean_rows": stats.mean_rows, "std_rows": stats.std_rows,
         "min_rows": stats.min_rows, "max_rows": stats.max_rows})
+
+
+def test_preview_shows_a_few_valid_rows(spark, data_dir):
+    root = f"{data_dir}/odd"
+    valid = validate_log(T.read_match_log(spark, root), T.load_rules(spark, root))
+    shown = P.preview_log(valid, 5)
+    assert shown.columns == valid.columns
+    assert shown.count() == 5
+    assert shown.join(valid, "match_id", "left_anti").count() == 0
+    assert P.preview_log(valid.limit(2), 5).count() == 2

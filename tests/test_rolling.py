@@ -130,3 +130,12 @@ def test_board_version_diff_reports_added_dropped_and_rescored(spark):
                  for r in B.board_version_diff(history).collect())
     assert got == [(14, mid(2), "rescored", 1.0, 1.5), (14, mid(3), "dropped", 3.0, None),
                    (24, mid(4), "added", None, 0.5)]
+
+
+def test_board_entries_gather_in_rank_order(spark):
+    board = spark.createDataFrame(
+        [(14, 2, "b", 1.5), (24, 1, "a", 2.0), (14, 1, "c", 3.0), (14, 10, "d", 0.5)],
+        "operator_id smallint, rank int, match_id string, nb_kills double")
+    got = {r.operator_id: [tuple(m) for m in r.matches]
+           for r in B.collect_operator_matches(board).collect()}
+    assert got == {14: [(1, "c", 3.0), (2, "b", 1.5), (10, "d", 0.5)], 24: [(1, "a", 2.0)]}
