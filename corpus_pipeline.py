@@ -37,10 +37,16 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics meet their target shares."""
+    """Sample documents so that sources, languages and topics meet their target shares.
+
+    Documents of rare values stand in the result several times.
+    """
     mixed = mixture.sample_mixture(queries.with_mix_columns(docs.select(*COLUMNS)),
-                                   list(queries.MIX_POWERS), queries.MIX_POWERS)
-    return mixed.where("sampled").select(*COLUMNS)
+                                   list(queries.MIX_POWERS), queries.MIX_POWERS,
+                                   share=queries.MIX_SHARE)
+    times = mixture.copies(F.col("doc_id"), F.col("probability"))
+    return (mixed.select(*COLUMNS, F.explode(F.array_repeat(F.lit(0), times)).alias("copy"))
+            .drop("copy"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Iterative proportional fitting rakes the tokens of each combination of values
 (say source, language and topic) until the sums by each column match its
-target shares; documents are then drawn with the probabilities that follow.
+target shares; documents are then drawn as often as follows from these.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from killboard.session import checkpoint_root, scratch_dir
 
 #: Passes over all columns; the marginals then differ from their targets by well under 1%.
 ROUNDS = 8
+SEED = 42
 
 
 def count_tokens(text: Column) -> Column:
@@ -62,17 +63,30 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS)
             .drop(*(f"to_{c}" for c in targets)))
 
 
+def copies(doc_id: Column, probability: Column, seed: int = SEED) -> Column:
+    """How often a document stands in the mix: ``probability`` times on average.
+
+    The draw depends on the id and ``seed`` alone.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) / F.lit(float(1 << 53))
+    return F.ceil(probability - draw).cast("int")
+
+
 def sample_mixture(docs: DataFrame, columns: list[str], powers: dict[str, float],
-                   seed: int = 42) -> DataFrame:
+                   seed: int = SEED, share: float | None = None) -> DataFrame:
     """Mark the documents that make up the calibrated mix.
 
     ``docs`` has doc_id, tokens and the ``columns`` to balance; null counts as
     a value of its own. Returns ``docs`` with ``probability`` and ``sampled``,
     in place of any columns that had these names.
-    The cell that the mix wants most, relative to its tokens, is taken whole
-    and all others in proportion, so the expected marginals equal the targets
-    without repeating a document. A document's draw depends on its id and
-    ``seed`` alone. Documents without tokens are never drawn.
+    The expected marginals equal the targets. Documents without tokens are
+    never drawn.
+
+    ``share`` is the expected size of the mix, as a share of all tokens. Cells
+    that the mix wants more of than there is have a ``probability`` above 1:
+    their documents are to be repeated, as often as ``copies`` tells. A rare
+    value thus changes little but its own share. Without ``share``, the mix is
+    the largest that repeats no document, which one rare value can make small.
 
     Only sums by cell are raked; there are at most as many cells as
     combinations of values. They are written down first, so Spark knows their
@@ -84,17 +98,17 @@ def sample_mixture(docs: DataFrame, columns: list[str], powers: dict[str, float]
     docs.groupBy(*keys).agg(F.sum("tokens").alias("tokens")).write.parquet(f"{at}/cells")
     cells = spark.read.parquet(f"{at}/cells")
     targets = {f"key_{c}": tempered_shares(cells, f"key_{c}", powers[c]) for c in columns}
-    rate = F.col("share") / F.col("tokens")
+    rate, every = F.col("share") / F.col("tokens"), Window.partitionBy()
+    once = F.max(rate).over(every) if share is None else 1 / (share * F.sum("tokens").over(every))
     (rake(cells, targets)
      .select(*(f"key_{c}" for c in columns),
-             (rate / F.max(rate).over(Window.partitionBy())).alias("probability"))
+             (rate / once).alias("probability"))
      .write.parquet(f"{at}/rates"))
     rates = spark.read.parquet(f"{at}/rates")
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
     same = [F.coalesce(F.col(f"doc.{c}").cast("string"), F.lit("")) == F.col(f"rate.key_{c}")
             for c in columns]
     return (docs.drop("probability", "sampled").alias("doc").join(rates.alias("rate"), same, "left")
             .select("doc.*", "rate.probability")
             .withColumn("probability",
                         F.when(F.col("tokens") > 0, F.col("probability")).otherwise(0.0))
-            .withColumn("sampled", draw < F.col("probability")))
+            .withColumn("sampled", copies(F.col("doc_id"), F.col("probability"), seed) > 0))

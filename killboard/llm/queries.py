@@ -21,6 +21,8 @@ TOXIC_FROM = 0.3
 SHARDS = 40
 #: How far the mix follows the corpus's own shares: 1 keeps them, 0 makes all values equal.
 MIX_POWERS = {"source": 0.85, "lang": 0.85, "topic": 0.85}
+#: Tokens of the mix, as a share of the corpus's own.
+MIX_SHARE = 1.0
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,10 +100,11 @@ def with_mix_columns(docs: DataFrame) -> DataFrame:
 
 
 def documents_by_target_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's probability and draw in a mix that evens out sources, languages, topics."""
+    """How often each document stands in a mix that evens out sources, languages and topics."""
     docs = with_mix_columns(_table(spark, folder, "documents")).select(
         "doc_id", "source", "lang", "topic", "tokens")
-    return mixture.sample_mixture(docs, list(MIX_POWERS), MIX_POWERS)
+    mixed = mixture.sample_mixture(docs, list(MIX_POWERS), MIX_POWERS, share=MIX_SHARE)
+    return mixed.withColumn("copies", mixture.copies(F.col("doc_id"), F.col("probability")))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

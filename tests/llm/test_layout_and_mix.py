@@ -65,6 +65,24 @@ def test_documents_are_drawn_by_their_probability(spark):
     assert mixture.sample_mixture(docs.limit(0), ["source"], {"source": 0.5}).count() == 0
 
 
+def test_a_rare_value_changes_little_but_its_own_share(spark):
+    docs = spark.range(4000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 4 > 0, "a").otherwise("b").alias("source"),
+        F.lit(100).alias("tokens"))
+    rare = spark.createDataFrame([(-1, None, 10)], "doc_id long, source string, tokens int")
+    times = mixture.copies(F.col("doc_id"), F.col("probability"))
+    sums = {}
+    for name, rows in (("without", docs), ("with", docs.union(rare))):
+        mixed = mixture.sample_mixture(rows, ["source"], {"source": 0.5}, share=0.9)
+        sums[name] = dict(map(tuple, mixed.groupBy("source").agg(F.sum(times * F.col("tokens")))
+                              .collect()))
+    power = {"a": 300_000 ** 0.5, "b": 100_000 ** 0.5, None: 10 ** 0.5}
+    for name, found in sums.items():
+        whole = sum(power[s] for s in found)
+        for s, tokens in found.items():
+            assert tokens == pytest.approx(360_000 * power[s] / whole, rel=0.05)
+
+
 def test_each_stage_passes_documents_on(spark, tmp_path):
     text = "plain words number {0} that nobody wrote before {0} times {0} over {0}. Mail a{0}@b.org"
     rows = [(i, text.format(i), "en", f"s{i % 3}", 90) for i in range(60)]  # made up
