@@ -3,8 +3,9 @@
 Paragraphs (lines) are near-copies when they share most of their word
 shingles. MinHash bands, tuned for high recall, bring candidates together, the
 exact Jaccard similarity decides, and each connected group keeps its first
-paragraph. A passage copied into the middle of another paragraph is found by
-its sentences: a run of sentences that all occur in an earlier document.
+paragraph. A passage copied into the middle of another paragraph is found word
+by word: each window of ``MIN_WORDS`` words that an earlier document also has
+is repeated, and neighbouring windows make up one run.
 """
 
 from __future__ import annotations
@@ -14,19 +15,25 @@ import re
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from killboard.llm.batches import map_rows
+from killboard.llm.batches import slices
 from killboard.llm.components import connected_components
 from killboard.llm.set_links import Pieces, cut_texts, link_sets, mix
 from killboard.session import scratch_dir
 
-#: Words from which a paragraph or a run of sentences counts; shorter repeats are common phrases.
+#: Words from which a paragraph or a run counts; shorter repeats are common phrases.
 MIN_WORDS = 35
 _LINE = re.compile(r"[^\n]+")
-_SENTENCE = re.compile(r"[^.!?\n]*[^.!?\s][^.!?\n]*[.!?]*")
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_MARKS = b".,;:!?\"'()[]"
+#: Places for hashed phrases, 8 MB of bits. The fuller they are, the more windows are compared.
+_PHRASE_BITS = 1 << 26
 
 
 def tune_bands(similarity: float, recall: float, rows: int = 4) -> int:
@@ -71,36 +78,131 @@ def repeated_paragraphs(docs: DataFrame, percent: int = 80, recall: float = 0.99
             .select("doc_id", "start", "end", "words", F.col("first.doc_id").alias("first_doc_id")))
 
 
+class _PlainWords(dict):
+    """Hashes of words without the marks around them."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        h = self[word] = xxhash.xxh3_64_intdigest(word.strip(_MARKS) or word)
+        return h
+
+
+def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each ``size`` consecutive hashes; windows grow by doubling."""
+    n = len(hashes) - size + 1
+    if n < 1:
+        return hashes[:0]
+    out, done = np.zeros(n, np.uint64), 0
+    part, width, base = hashes, 1, 0x9E3779B97F4A7C15
+    while done < size:
+        if size & width:
+            out = out * np.uint64(base) + part[done:done + n]
+            done += width
+        if done < size:
+            part = part[:-width] * np.uint64(base) + part[width:]
+            width, base = 2 * width, base * base % 2 ** 64
+    return mix(out)
+
+
+def least_in_windows(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of each ``size`` consecutive values."""
+    width = 1
+    while 2 * width <= size:
+        values, width = np.minimum(values[:-width], values[width:]), 2 * width
+    rest = size - width
+    return np.minimum(values[:len(values) - rest], values[rest:])
+
+
+def _windows(docs: DataFrame, min_words: int, rows, schema: str) -> DataFrame:
+    """Apply ``rows`` to each text of ``min_words`` words or more.
+
+    It gets the text, the hashes of its words and each window's phrase: the one
+    with the least hash of all in the window, so equal windows have equal ones.
+    """
+    kind, phrase = StructType.fromDDL(f"doc_id bigint, {schema}"), (min_words + 3) // 4
+
+    def run(batches):
+        arrow, words = to_arrow_schema(kind), _PlainWords()
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for a, b in slices(texts):
+                ids, parts = batch.column("doc_id").slice(a, b - a).to_pylist(), []
+                for doc, text in zip(ids, texts[a:b], strict=True):
+                    own = (text or "").lower().encode("utf-8", "surrogatepass").split()
+                    if len(own) < min_words:
+                        continue
+                    h = np.fromiter(map(words.__getitem__, own), np.uint64, len(own))
+                    columns = rows(text, h, least_in_windows(hash_windows(h, phrase),
+                                                             min_words - phrase + 1))
+                    if len(columns[0]):
+                        parts.append((np.full(len(columns[0]), doc), *columns))
+                if parts:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(c), f.type)
+                         for c, f in zip(zip(*parts), arrow, strict=True)], schema=arrow)
+
+    return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(run, kind)
+
+
+def _shared_phrases(docs: DataFrame, min_words: int) -> np.ndarray:
+    """Bits that are set at the places of all phrases that several documents have."""
+    found = _windows(docs, min_words, lambda text, h, phrases: (np.unique(phrases).view(np.int64),),
+                     "phrase bigint")
+    place = F.col("phrase").bitwiseAND(F.lit(_PHRASE_BITS - 1))
+    maps = (found.groupBy("phrase").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+            .where("first < last").select(place.alias("place"))
+            .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+    # A place p > 0 is bit (p - 1) % 32768 of bucket 1 + (p - 1) // 32768; place 0 is bucket 0's.
+    bits = np.zeros(_PHRASE_BITS // 8 + 4096, np.uint8)
+    for bucket, part in maps.collect():
+        bits[bucket * 4096:(bucket + 1) * 4096] = np.frombuffer(part, np.uint8)
+    return bits
+
+
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Runs of sentences known from earlier documents: the columns of ``repeated_paragraphs``."""
-    def rows(cols):
-        out = {"doc_id": [], "place": [], "start": [], "end": [], "words": [], "digest": []}
-        for doc, text in zip(cols["doc_id"], cols["text"], strict=True):
-            for place, m in enumerate(_SENTENCE.finditer(text or "")):
-                words = m.group().encode("utf-8", "surrogatepass").lower().split()
-                digest = int(np.int64(xxhash.xxh3_64_intdigest(b" ".join(words)) - (1 << 63)))
-                for name, value in zip(out, (doc, place, m.start(), m.end(), len(words), digest),
-                                       strict=True):
-                    out[name].append(value)
-        return out
+    """Runs of words known from earlier documents: the columns of ``repeated_paragraphs``.
+
+    Case, blanks and marks around words don't count. ``first_doc_id`` has the
+    whole run in one piece. Where no earlier document has all of a passage,
+    each part has a run of its own, and these may overlap.
 
+    Only windows whose phrase several documents have can be repeated; the
+    others are left out where the texts are read.
+    """
     spark = docs.sparkSession
-    at = scratch_dir(spark, "sentences")
-    map_rows(docs.select("doc_id", "text").where("doc_id is not null"), rows,
-             "doc_id bigint, place int, start int, end int, words int, digest bigint"
+    shared = spark.sparkContext.broadcast(_shared_phrases(docs, min_words))
+
+    def rows(text, h, phrases):
+        place = (phrases & np.uint64(_PHRASE_BITS - 1)).astype(np.int64)
+        at = np.where(place > 0, place - 1 + 32768, 0)
+        hit = np.flatnonzero(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1)
+        if not len(hit):
+            return (hit,) * 4
+        spans = np.array([m.span() for m in _WORD.finditer(text)])
+        return (hit, spans[hit, 0], spans[hit + min_words - 1, 1],
+                hash_windows(h, min_words)[hit].view(np.int64))
+
+    at = scratch_dir(spark, "windows")
+    _windows(docs, min_words, rows, "place int, start int, end int, digest bigint"
              ).write.parquet(f"{at}/all")
-    sentences = spark.read.parquet(f"{at}/all")
-    known = (sentences.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"),
-                                             F.max("doc_id").alias("last"))
-             .where("first_doc_id < last").drop("last"))
-    own = Window.partitionBy("doc_id").orderBy("place")
-    return (sentences.join(known, "digest").where("doc_id > first_doc_id")
-            .withColumn("run", F.col("place") - F.row_number().over(own))
-            .groupBy("doc_id", "run")
+    windows = spark.read.parquet(f"{at}/all")
+    known = (windows.groupBy("digest")
+             .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
+             .where("first.doc_id < last")
+             .select("digest", F.col("first.doc_id").alias("first_doc_id"),
+                     F.col("first.place").alias("first_place")))
+    same = ["doc_id", "first_doc_id", "shift"]
+    return (windows.join(known, "digest").where("doc_id > first_doc_id")
+            .select("doc_id", "first_doc_id", (F.col("place") - F.col("first_place")).alias("shift"),
+                    "place", "start", "end")
+            .withColumn("run", F.col("place") - F.row_number().over(
+                Window.partitionBy(*same).orderBy("place")))
+            .groupBy(*same, "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 F.sum("words").cast("int").alias("words"),
-                 F.min("first_doc_id").alias("first_doc_id"))
-            .where(F.col("words") >= min_words).drop("run"))
+                 (F.count("*") + min_words - 1).cast("int").alias("words"))
+            .select("doc_id", "start", "end", "words", "first_doc_id"))
 
 
 def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -108,9 +210,9 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     ``docs`` needs doc_id and text; other columns are ignored, as are rows
     with a null doc_id. Returns doc_id, start, end (code points), words,
-    first_doc_id (a document that keeps the passage) and kind: ``paragraph``
-    for near-copied lines and ``run`` for sentences copied word by word. The
-    two may overlap. Null and empty texts hold no passages.
+    first_doc_id (the first document that has the passage) and kind:
+    ``paragraph`` for near-copied lines and ``run`` for passages copied word by
+    word. Passages may overlap. Null and empty texts hold none.
     """
     return (repeated_paragraphs(docs, min_words=min_words).withColumn("kind", F.lit("paragraph"))
             .unionByName(repeated_runs(docs, min_words).withColumn("kind", F.lit("run"))))

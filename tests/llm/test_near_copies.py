@@ -105,6 +105,36 @@ def test_repeated_passages_are_cut_from_all_but_one_document(spark):
     assert inner not in left[3] and left[3].startswith(texts[3][:100])
 
 
+def test_copied_runs_are_found_at_every_word_and_name_a_document_that_has_them(spark):
+    rng = random.Random(11)
+    prose = lambda n: [f"w{rng.randrange(9000)}" + rng.choice(["", "", ".", ","]) for _ in range(n)]
+    common = [*prose(5), "Thank", "you."]  # made up, as are all texts here
+    texts = [[*prose(50), *common, *prose(9)]]
+    for _ in range(30):
+        own = prose(rng.choice([20, 90, 200]))
+        for _ in range(2):
+            other = rng.choice(texts)
+            at, n = rng.randrange(len(other)), rng.choice([34, 35, 36, 60])
+            place = rng.randrange(len(own))
+            own[place:place] = [*other[at:at + n], *common]
+        texts.append(own)
+    plain = [[w.lower().strip(".,") for w in words] for words in texts]
+    windows = [{tuple(p[i:i + 35]): i for i in range(len(p) - 34)} for p in plain]
+    expected = {(d, i + k) for d, own in enumerate(windows) for w, i in own.items()
+                if any(w in earlier for earlier in windows[:d]) for k in range(35)}
+    docs = spark.createDataFrame([(d, " ".join(w)) for d, w in enumerate(texts)],
+                                 "doc_id long, text string")
+    found = set()
+    for r in repeated_passages.repeated_runs(docs).collect():
+        text = " ".join(texts[r.doc_id])
+        first, n = len(text[:r.start].split()), len(text[r.start:r.end].split())
+        assert n == r.words and r.first_doc_id < r.doc_id
+        run, whole = plain[r.doc_id][first:first + n], plain[r.first_doc_id]
+        assert any(whole[i:i + n] == run for i in range(len(whole)))
+        found.update((r.doc_id, first + k) for k in range(n))
+    assert found == expected and len({d for d, _ in found}) > 10
+
+
 def test_vector_links_equal_those_of_all_pairs(spark):
     rng = np.random.default_rng(11)
     centres = np.repeat(rng.normal(size=(40, 32)), 12, axis=0)
