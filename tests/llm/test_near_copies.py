@@ -135,6 +135,15 @@ def test_copied_runs_are_found_at_every_word_and_name_a_document_that_has_them(s
     assert found == expected and len({d for d, _ in found}) > 10
 
 
+def test_a_common_sentence_does_not_decide_which_document_is_named(spark):
+    common, passage = "Thank you all.", " ".join(f"w{i}" for i in range(40)) + "."  # made up
+    docs = spark.createDataFrame([(0, common), (1, f"{passage} {common}"),
+                                  (2, f"Before it. {passage} {common}")],
+                                 "doc_id long, text string")
+    runs = repeated_passages.repeated_runs(docs).collect()
+    assert [(r.doc_id, r.first_doc_id, r.words) for r in runs] == [(2, 1, 43)]
+
+
 def test_vector_links_equal_those_of_all_pairs(spark):
     rng = np.random.default_rng(11)
     centres = np.repeat(rng.normal(size=(40, 32)), 12, axis=0)
