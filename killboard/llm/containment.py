@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 #: Words in a shingle.
 WORDS = 5
-#: Share of all shingles that a fingerprint keeps.
-FRACTION = 1 / 8
+#: Share of all shingles that a fingerprint keeps; with fewer, short texts are estimated badly.
+FRACTION = 3 / 4
 
 _BLANKS = r"[\x20\x09-\x0D]+"
 

@@ -123,6 +123,25 @@ def test_fingerprints_estimate_shared_text_and_merge(spark):
     assert s[4] == s[5] == [] and s[6] == s[7] and len(s[6]) == 1
 
 
+@pytest.mark.parametrize("length,bound", [(30, 0.13), (60, 0.08), (150, 0.05), (600, 0.03)])
+def test_estimates_are_close_for_short_texts_too(spark, length, bound):
+    rows, exact = [], []
+    for k in range(200):
+        a = [f"a{k}x{i}" for i in range(length)]
+        b = a[:length * 3 // 4] + [f"b{k}x{i}" for i in range(length // 4)]
+        own, other = ({tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (a, b))
+        rows.append((k, " ".join(a), " ".join(b)))
+        exact.append((len(own & other) / len(own | other), len(own & other) / len(own)))
+    found = containment.add_sketch(containment.add_sketch(
+        spark.createDataFrame(rows, "id long, a string, b string"), "a", "sa"), "b", "sb")
+    estimates = found.orderBy("id").select(
+        containment.likeness(F.col("sa"), F.col("sb")),
+        containment.containment(F.col("sa"), F.col("sb"))).collect()
+    for i in range(2):
+        errors = [(e[i] - x[i]) ** 2 for e, x in zip(estimates, exact, strict=True)]
+        assert (sum(errors) / len(errors)) ** 0.5 < bound
+
+
 TEXTS = ["Hello world", "  two  blanks ", "", "naïve ▁ 😀\n\ttab", "aaaaaaaaaaaaaaaaaa", "x" * 3000,
          "The quick brown fox; 12345.67 été", " "]
 
