@@ -150,7 +150,8 @@ def _shared_phrases(docs: DataFrame, min_words: int) -> np.ndarray:
     found = _windows(docs, min_words, lambda text, h, phrases: (np.unique(phrases).view(np.int64),),
                      "phrase bigint")
     place = F.col("phrase").bitwiseAND(F.lit(_PHRASE_BITS - 1))
-    maps = (found.groupBy("phrase").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    maps = (found.groupBy("phrase")
+            .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
             .where("first < last").select(place.alias("place"))
             .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
