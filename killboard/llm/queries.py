@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from killboard.llm import (cap_filters, curve_shards, mixture, personal_data, pieces,
-                           repeated_passages, shingle_join, toxicity)
+from killboard.llm import (cap_filters, curve_shards, decontamination, mixture, personal_data,
+                           pieces, repeated_passages, shingle_join, toxicity)
 from killboard.sources.tables import table_path
 
 #: File in the tokenizer folder whose vocabulary encodes the corpus.
@@ -110,3 +110,14 @@ def documents_by_target_mix(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as ids of the vocabulary."""
     return pieces.encode_texts(_table(spark, folder, "documents"), default_vocabulary())
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents' words that stand in passages of the benchmark's items."""
+    found = decontamination.find_contamination(_table(spark, folder, "documents"),
+                                               _table(spark, folder, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["words"])
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"), "spans")
