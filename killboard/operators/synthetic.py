@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from killboard import config as C
 from killboard.functions.text import keyed_uuid_v4
 
 _MANTISSA = (1 << 53) - 1
+# Ranges of hashes that are counted to find the last row to damage.
+_CUT_RANGES = 4096
 
 # Damage kinds: (column, new value); kinds 6 to 9 set the column to null.
 CORRUPTION_KINDS = {
@@ -54,14 +57,27 @@ def bucket_count(n_rows: int, rows_per_bucket: int = 8192) -> int:
     return 1 << (want - 1).bit_length()
 
 
+def order_hash(seed: int, columns: Sequence[str]) -> Column:
+    """The hash that decides a row's place in the seeded order."""
+    return F.xxhash64(F.lit(seed), F.lit("order"), *columns)
+
+
+def hash_range(h: Column, ranges: int) -> Column:
+    """Which of ``ranges`` (a power of two, 2 or more) equal ranges of hashes ``h`` lies in.
+
+    Within a range, signed order is the order of the hashes' bits as well.
+    """
+    return F.shiftrightunsigned(h, 65 - ranges.bit_length())
+
+
 def permutation_positions(df: DataFrame, seed: int, buckets: int | None = None,
                           chunk: int = 4096, n_rows: int | None = None) -> DataFrame:
     """Give every row a distinct position in 0..n-1, in a seeded random order.
 
-    The order is (bucket, hash, content) where bucket and hash come from
-    the row's content and the seed only, and the bucket count from the
-    row count (counted here unless given), so positions do not depend on
-    partitioning.  Steps:
+    The order is (hash, content), the hash being that of the row's content
+    and the seed.  A bucket is a range of hashes, so the number of buckets,
+    which follows the row count (counted here unless given), changes
+    nothing: new rows move old ones back but never reorder them.  Steps:
 
     1. Identical rows are counted once with their number of copies; the
        partial aggregation collapses a large group of copies before the
@@ -79,8 +95,8 @@ def permutation_positions(df: DataFrame, seed: int, buckets: int | None = None,
     if buckets is None:
         buckets = bucket_count(df.count() if n_rows is None else n_rows)
     distinct = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-                .withColumn("_h", F.xxhash64(F.lit(seed), F.lit("order"), *cols))
-                .withColumn("_bucket", F.pmod(F.col("_h"), F.lit(buckets))))
+                .withColumn("_h", order_hash(seed, cols))
+                .withColumn("_bucket", hash_range(F.col("_h"), buckets)))
     w = (Window.partitionBy("_bucket").orderBy("_h", *cols)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     within = distinct.withColumn("_start", F.sum("_copies").over(w) - F.col("_copies"))
@@ -114,21 +130,29 @@ def shuffle_log(log: DataFrame, seed: int = 42) -> DataFrame:
 def inject_corruption(log: DataFrame, ratio: float = 0.001, seed: int = 42) -> DataFrame:
     """Damage exactly floor(n * ratio) distinct rows, one field each.
 
-    The damaged rows are the first ones of the seeded permutation, so the
-    count is exact without any global sort (the row count is the one
-    number brought to the driver); each gets one of the nine kinds
-    by a hash of its position.  ``kind`` is null on untouched rows, and
-    ratio 0 returns the input unchanged.
+    The damaged rows are the first ones of the seeded permutation.  Counts
+    of ``_CUT_RANGES`` ranges of hashes tell in which range the last of them
+    lies; only rows up to that range are put in order, all others stay where
+    they are.  Each damaged row gets one of the nine kinds by a hash of its
+    position.  ``kind`` is null on untouched rows, and ratio 0 returns the
+    input unchanged.
     """
     cols = log.columns
+    untouched = F.lit(None).cast("int").alias("kind")
     if ratio <= 0:
-        return log.withColumn("kind", F.lit(None).cast("int"))
-    n_rows = log.count()
+        return log.select("*", untouched)
+    at = hash_range(order_hash(seed, cols), _CUT_RANGES)
+    counts = sorted(map(tuple, log.groupBy(at.alias("range")).count().collect()))
+    n_rows = sum(n for _, n in counts)
     n_damaged = math.floor(n_rows * ratio)
-    positioned = permutation_positions(log, seed, n_rows=n_rows)
+    if not n_damaged:
+        return log.select("*", untouched)
+    last = next(r for (r, _), total in zip(counts, accumulate(n for _, n in counts), strict=True)
+                if total >= n_damaged)
+    first_rows = permutation_positions(log.where(at <= last), seed, bucket_count(n_rows))
     kind = F.when(F.col("position") < F.lit(n_damaged),
                   (hash_int(seed, "kind", 9, F.col("position")) + 1).cast("int"))
-    marked = positioned.withColumn("kind", kind)
+    marked = first_rows.withColumn("kind", kind)
     out = []
     for c in cols:
         expr = F.col(c)
@@ -137,7 +161,7 @@ def inject_corruption(log: DataFrame, ratio: float = 0.001, seed: int = 42) -> D
                 new = F.lit(value).cast(log.schema[c].dataType)
                 expr = F.when(F.col("kind") == k, new).otherwise(expr)
         out.append(expr.alias(c))
-    return marked.select(*out, "kind")
+    return log.where(at > last).select("*", untouched).unionByName(marked.select(*out, "kind"))
 
 
 def pseudonymise_match_ids(log: DataFrame, salt: str) -> DataFrame:

@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from killboard import config as C
+from killboard.functions.lines import log_date_from_file_name
 from killboard.operators import leaderboards as L
 from killboard.operators.validation import validate_log
+from killboard.plans import ingest
 from killboard.session import scratch_dir
 from killboard.sources import board_store as S
 from killboard.sources import csv_files, reports
@@ -110,6 +112,15 @@ def history_current(history: DataFrame, as_of: dt.date | None = None) -> DataFra
     return S.current_versions(history)
 
 
+def recent_dates(dates: DataFrame, n_days: int = C.ROLLING_DAYS) -> DataFrame:
+    """Each of the distinct ``dates`` as as_of, with the up to ``n_days`` latest ones until it."""
+    numbered = dates.withColumn("i", F.row_number().over(Window.orderBy("board_date")))
+    return (numbered.select(F.col("board_date").alias("as_of"), "i")
+            .withColumn("j", F.explode(F.sequence(F.col("i") - (n_days - 1), F.col("i"))))
+            .join(numbered.select(F.col("i").alias("j"), "board_date"), "j")
+            .select("as_of", "board_date"))
+
+
 def rolling_history_replay(current: DataFrame, n_days: int = C.ROLLING_DAYS,
                            k: int = C.OPERATOR_BOARD_SIZE) -> DataFrame:
     """The rolling operator board as it stood after each stored date.
@@ -119,14 +130,8 @@ def rolling_history_replay(current: DataFrame, n_days: int = C.ROLLING_DAYS,
     ``n_days`` rows per stored date, and each D's merge is a top-k per
     (D, operator) over the entries of its dates.
     """
-    dates = current.select("board_date").distinct()
-    numbered = dates.withColumn("i", F.row_number().over(Window.orderBy("board_date")))
-    pairs = (numbered.select(F.col("board_date").alias("as_of"), "i")
-             .withColumn("j", F.explode(F.sequence(F.col("i") - (n_days - 1), F.col("i"))))
-             .join(numbered.select(F.col("i").alias("j"), "board_date"), "j")
-             .select("as_of", "board_date"))
-    entries = current.join(pairs, "board_date")
-    return L.merge_operator_boards(entries, k, by=["as_of"])
+    pairs = recent_dates(current.select("board_date").distinct(), n_days)
+    return L.merge_operator_boards(current.join(pairs, "board_date"), k, by=["as_of"])
 
 
 def board_reconciliation(log: DataFrame, rules: C.Rules, current: DataFrame) -> DataFrame:
@@ -179,6 +184,39 @@ def process_daily_log(spark: SparkSession, log: DataFrame, rules: C.Rules, store
                 "rank", "match_id", F.col("nb_kills").cast("double"), "board_date")))
 
 
+def process_raw_log_files(spark: SparkSession, lines: DataFrame, rules: C.Rules,
+                          store: S.BoardStore, report_dir: str) -> DataFrame:
+    """The daily run for every date that the raw files' names hold.
+
+    ``lines`` has file_name and line. The lines are parsed once into a log
+    table, and one job per board replaces the boards of all these dates; a
+    date without valid rows gets empty ones. As a rolling board looks back
+    only, the boards of all dates can be stored before any are merged. Each
+    date gets operator_top100_YYYYMMDD.txt and match_top10_YYYYMMDD.txt in
+    ``report_dir``, where reports of other dates stay. Files whose names hold
+    no date are left out.
+
+    Returns the rolling boards as they stood after each date: as_of, board
+    (operator or match), operator_id, rank, match_id, nb_kills, board_date.
+    """
+    days = [r.day for r in lines.select(log_date_from_file_name(F.col("file_name")).alias("day"))
+            .where("day is not null").distinct().collect()]
+    table = scratch_dir(spark, "raw-log")
+    ingest.write_log_table(ingest.parsed_valid_log(lines, rules).where("log_date is not null"), table)
+    store_daily_boards(store, ingest.read_log_table(spark, table), days)
+    out = []
+    for board, merge, report, name in (
+            (S.OPERATOR, L.merge_operator_boards, reports.operator_report_lines, "operator_top100"),
+            (S.MATCH, L.merge_match_boards, reports.match_report_lines, "match_top10")):
+        pairs = recent_dates(store.stored_dates(board)).where(F.col("as_of").isin(days))
+        rolling = merge(store.read(board).join(pairs, "board_date"), by=["as_of"])
+        reports.write_dated_reports(report(rolling, ["as_of"]), days, report_dir, name)
+        out.append(rolling.withColumn("board", F.lit(board))
+                   .withColumn("nb_kills", F.col("nb_kills").cast("double")))
+    return out[0].unionByName(out[1], allowMissingColumns=True).select(
+        "as_of", "board", "operator_id", "rank", "match_id", "nb_kills", "board_date")
+
+
 def resume_daily_processing(log: DataFrame, rules: C.Rules, store: S.BoardStore) -> DataFrame:
     """Store boards for every log date that has no stored operator board yet.
 
@@ -307,6 +345,13 @@ def process_daily_log_job(spark: SparkSession, root: str,
     return process_daily_log(spark, log, rules, store, day, f"{store.root}/reports")
 
 
+def process_raw_log_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run from all raw log files against a store seeded from the history tables."""
+    store = _seeded_store(spark, root, "process-raw")
+    return process_raw_log_files(spark, T.read_log_lines(spark, root), T.load_rules(spark, root),
+                                 store, f"{store.root}/reports")
+
+
 def resume_daily_processing_job(spark: SparkSession, root: str) -> DataFrame:
     """Catch up every log date missing from a store seeded from the history tables."""
     store = _seeded_store(spark, root, "resume")

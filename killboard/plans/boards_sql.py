@@ -6,6 +6,7 @@ dates swapped in.  Ties break by ``match_id`` then ``board_date``, as in
 the jobs.
 """
 
+from killboard.plans.ingest_sql import SCAN_MATCH_LOG_SQL
 from killboard.plans.log_reports_sql import VALID_CONDITION, VALID_LOG_CTE
 
 CURRENT_OPERATOR_BOARDS_SQL = """
@@ -166,6 +167,46 @@ FROM op_roll
 UNION ALL
 SELECT 'match', NULL::SMALLINT, rank, match_id, nb_kills::DOUBLE, board_date FROM m_roll"""
 
+
+
+def _recent(current: str) -> str:
+    """The seven latest stored dates until each processed one, empty boards counted."""
+    return f"""
+  SELECT * FROM (
+    SELECT day AS as_of, board_date,
+           row_number() OVER (PARTITION BY day ORDER BY board_date DESC) AS i
+    FROM days, (SELECT board_date FROM ({current}) UNION SELECT day FROM days)
+    WHERE board_date <= day) WHERE i <= 7"""
+
+
+PROCESS_RAW_LOG_FILES_SQL = f"""
+WITH valid AS ({SCAN_MATCH_LOG_SQL}),
+days AS (SELECT DISTINCT strptime(regexp_extract(file_name, '(\\d{{8}})\\D*$', 1), '%Y%m%d')::DATE
+                AS day FROM log_lines),
+op_scores AS (SELECT log_date, match_id, operator_id, avg(nb_kills)::DOUBLE AS nb_kills
+              FROM valid GROUP BY 1, 2, 3),
+op_daily AS (SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY log_date, operator_id
+                                 ORDER BY nb_kills DESC, match_id) AS r FROM op_scores)
+  WHERE r <= 100),
+{_DAILY_MATCH_CTES},
+ops AS (SELECT * FROM ({_CUR_OPS}) WHERE board_date NOT IN (SELECT day FROM days)
+        UNION ALL {_NEW_OPS}),
+matches AS (SELECT * FROM ({_CUR_MATCHES}) WHERE board_date NOT IN (SELECT day FROM days)
+            UNION ALL {_NEW_MATCHES}),
+op_recent AS ({_recent(_CUR_OPS)}), m_recent AS ({_recent(_CUR_MATCHES)}),
+op_ranked AS (SELECT *, row_number() OVER (PARTITION BY as_of, operator_id
+                                           ORDER BY nb_kills DESC, match_id, board_date) AS r
+              FROM ops JOIN op_recent USING (board_date)),
+m_ranked AS (SELECT *, row_number() OVER (PARTITION BY as_of
+                                          ORDER BY nb_kills DESC, match_id, board_date) AS r
+             FROM matches JOIN m_recent USING (board_date))
+SELECT as_of, 'operator' AS board, operator_id, r::INT AS rank, match_id,
+       nb_kills::DOUBLE AS nb_kills, board_date FROM op_ranked WHERE r <= 100
+UNION ALL
+SELECT as_of, 'match', NULL::SMALLINT, r::INT, match_id, nb_kills::DOUBLE, board_date
+FROM m_ranked WHERE r <= 10"""
+
 LAST_SEVEN_DAYS_SQL = """
 SELECT DISTINCT board_date FROM operator_board_history WHERE board_date <= DATE '2024-10-27'
 ORDER BY board_date DESC LIMIT 7"""

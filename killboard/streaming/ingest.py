@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from killboard import config as C
 from killboard.functions import lines as LN
@@ -66,10 +67,9 @@ def read_ingested(spark: SparkSession, table: str, raw_lines: bool = False) -> D
     """The table written by an ingest job.
 
     Reading the folder through the file sink's metadata log returns only
-    committed files.
+    committed files. With the declared schema, a table that has no valid row
+    yet reads as empty.
     """
-    if raw_lines:
-        return spark.read.parquet(table).select(
-            "log_date", *[F.col(f.name).cast(f.dataType) for f in C.LOG_LINE_SCHEMA.fields])
-    return spark.read.parquet(table).select(
-        *[F.col(f.name).cast(f.dataType) for f in C.MATCH_LOG_SCHEMA.fields])
+    fields = [C.MATCH_LOG_SCHEMA["log_date"], *C.LOG_LINE_SCHEMA.fields] if raw_lines \
+        else C.MATCH_LOG_SCHEMA.fields
+    return spark.read.schema(StructType(fields)).parquet(table).select(*(f.name for f in fields))

@@ -97,3 +97,23 @@ def test_counts_survive_a_restart(spark, batches, tmp_path):
         assert sorted(got.collect()) == sorted(count(whole, C.Rules()).collect())
     hours = AG.read_counts(spark, str(tmp_path / "hours"), kinds["hours"][1])
     assert hours.select("window_start").distinct().count() == 3
+
+
+@pytest.mark.parametrize("rows", [0, 1])
+def test_tables_without_valid_rows_read_as_empty(spark, batches, tmp_path, rows):
+    landing, table, ckpt = (str(tmp_path / x) for x in ("landing", "table", "ckpt"))
+    land(batches[0].limit(rows).withColumn("nb_kills", F.lit(99).cast("smallint")), landing)
+    IN.start_log_ingest(IN.read_log_stream(spark, landing), C.Rules(), table, ckpt).awaitTermination()
+    found = IN.read_ingested(spark, table)
+    assert found.count() == 0 and found.schema.names == C.MATCH_LOG_SCHEMA.names
+    assert AG.match_scores(found).count() == 0
+
+
+@pytest.mark.parametrize("lines", ["", "not,a,log,row\n"])
+def test_raw_files_without_valid_rows_read_as_empty(spark, tmp_path, lines):
+    landing, table, ckpt = (str(tmp_path / x) for x in ("landing", "table", "ckpt"))
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "matches_20241027.log").write_text(lines)
+    IN.start_raw_lines_ingest(IN.read_raw_lines_stream(spark, landing), C.Rules(), table, ckpt)\
+        .awaitTermination()
+    assert IN.read_ingested(spark, table, raw_lines=True).count() == 0

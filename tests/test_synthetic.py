@@ -157,3 +157,34 @@ def test_approximate_counts_and_quantiles_meet_their_bounds(spark, data_dir, dat
         n = len(counts)
         ranks = [i + 1 for i, c in enumerate(counts) if c == r.value]
         assert ranks and min(abs(k - r.p * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_new_rows_never_reorder_old_ones(spark, small_log):
+    """The order follows the rows alone, whatever number of buckets their count calls for."""
+    half = small_log.where(F.xxhash64("match_id", "player_id") % 2 == 0)
+    places = lambda rows, buckets: [tuple(r)[1:] for r in
+                                    G.permutation_positions(rows, 5, buckets).orderBy("position").collect()]
+    part, whole = places(half, 64), places(small_log, 1024)
+    kept = set(part)
+    assert [r for r in whole if r in kept] == part
+
+
+def test_only_rows_near_the_cut_are_put_in_order(spark, small_log, monkeypatch):
+    ordered = []
+    real = G.permutation_positions
+
+    def counted(rows, *args, **kwargs):
+        ordered.append(rows.count())
+        return real(rows, *args, **kwargs)
+
+    monkeypatch.setattr(G, "permutation_positions", counted)
+    n = small_log.count()
+    assert G.inject_corruption(small_log, 0.01, seed=3).where("kind is not null").count() == n // 100
+    assert ordered[0] < n * 0.02 + 10
+
+
+def test_copies_of_one_row_are_damaged_one_by_one(spark):
+    row = G.generate_match_log(spark, 1).limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5000))))
+    kinds = G.inject_corruption(row.drop("copy"), 0.5).groupBy("kind").count().collect()
+    counts = {r.kind: r["count"] for r in kinds}
+    assert counts.pop(None) == 2500 and sum(counts.values()) == 2500 and min(counts.values()) > 200
