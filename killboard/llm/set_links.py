@@ -8,10 +8,13 @@ their size, groups that share a key cost few verified pairs:
 1. Each set is compared with the lowest one of its group only.
 2. Groups that these links have joined are done. In the others, members of
    different components are compared by their sketches. A sketch bounds the
-   difference of two sets from below, so no link is lost, and it rules out
-   nearly all pairs that are not links.
+   difference of two sets from below, so no link is lost. Of the pairs that
+   may be links, only as many as could join all components leave the task.
+3. Few groups are still open then. Sets that may be linked to another component
+   meet once more, with their elements, and are compared exactly.
 
-Pairs that pass are verified on the sets themselves, read again from the texts.
+All links are verified on the sets themselves, read again from the texts. No
+step makes more rows than a group has members, for each block that it fills.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from killboard.llm.components import connected_components
 from killboard.session import scratch_dir
 
 #: Members of a group that are compared at once; larger groups are dealt out in blocks.
-BLOCK = 1_500
+BLOCK, BLOCK_BYTES = 1_000, 32_000_000
 _BITMAP_BITS = 1 << 24
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -142,11 +145,11 @@ def cut_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
     return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(run, kind)
 
 
-def keep_listed(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` is in ``ids`` (one column of that name).
+def _maybe_listed(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is in ``ids`` (one column of that name), and a few others.
 
-    A bitmap of hashed ids, 2 MB at most, first drops most other rows where
-    they are read, so that the join need not shuffle all texts.
+    A bitmap of hashed ids, 2 MB at most, drops most other rows where they are
+    read, so that a join need not shuffle them.
     """
     place = F.pmod(F.xxhash64(column), F.lit(_BITMAP_BITS))
     maps = ids.select(place.alias("place")).groupBy(
@@ -157,7 +160,12 @@ def keep_listed(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     hit = F.expr("shiftright(__byte, __bit) & 1") == 1
     return (rows.join(F.broadcast(maps), F.bitmap_bucket_number(place) == maps["bucket"])
             .withColumn("__byte", byte.cast("int")).withColumn("__bit", (at % 8).cast("int"))
-            .where(hit).select(*rows.columns).join(ids, column, "left_semi"))
+            .where(hit).select(*rows.columns))
+
+
+def keep_listed(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is in ``ids`` (one column of that name)."""
+    return _maybe_listed(rows, ids, column).join(ids, column, "left_semi")
 
 
 def _read_sets(docs: DataFrame, units: DataFrame, ids: DataFrame, pieces: Pieces) -> DataFrame:
@@ -208,6 +216,104 @@ def _with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs
 
 
+def _may_link(size_a, size_b, differ, percent: int):
+    """Whether sets that differ in so many elements, or more, can still be linked."""
+    return differ * (100 + percent) <= (100 - percent) * (size_a + size_b)
+
+
+def _sets_link(a: bytes, b: bytes, percent: int) -> bool:
+    a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
+def span(weights: np.ndarray, label: np.ndarray, test: Callable[[int, int], bool]
+         ) -> list[tuple[int, int]]:
+    """Pairs of rows that join all labels which pairs of finite weight that pass ``test`` connect.
+
+    Pairs are tried from the lowest weight on, and only while their labels
+    differ, so there are fewer pairs than rows. ``label`` is changed.
+    """
+    a, b = np.nonzero(np.triu(np.isfinite(weights)))
+    order = np.argsort(weights[a, b])
+    a, b, out, step = a[order], b[order], [], 256
+    while len(a):
+        for x, y in zip(a[:step].tolist(), b[:step].tolist(), strict=True):
+            if label[x] != label[y] and test(x, y):
+                label[label == label[y]] = label[x]
+                out.append((x, y))
+        a, b, step = a[step:], b[step:], 2 * step
+        open_ = label[a] != label[b]
+        a, b = a[open_], b[open_]
+    return out
+
+
+class _Block:
+    """Members of one pair of blocks: ids, components' numbers and which pairs may be links."""
+
+    def __init__(self, rows: list[tuple], percent: int) -> None:
+        _, i, j, ids, low, component, own, size, sketch, *rest = zip(*rows)
+        self.ids, self.rest = np.array(ids), rest
+        self.label = np.unique(np.array(component), return_inverse=True)[1]
+        own, size = np.array(own), np.array(size, np.int32)
+        width = min(map(len, sketch)) // 8
+        folded = np.stack([_fold(s, width) for s in sketch])
+        self.weights = np.full((len(rows), len(rows)), np.inf, np.float32)
+        other = self.ids != low[0]
+        for k in np.flatnonzero(other):
+            o = np.flatnonzero(other & (self.label != self.label[k])
+                               & (own != own[k] if i[0] < j[0] else self.ids > self.ids[k]))
+            differ = np.bitwise_count(folded[o] ^ folded[k]).sum(1, dtype=np.int32)
+            may = _may_link(size[o], size[k], differ, percent)
+            o, near = o[may], differ[may] / (size[o[may]] + size[k])
+            self.weights[k, o] = self.weights[o, k] = near
+
+
+_MEMBER = ["key", "i", "j", "set_id", "low", "component", "own", "size", "sketch"]
+
+
+def _per_block(dealt: DataFrame, rows: Callable[[_Block, int], list[tuple]], schema: str,
+               percent: int, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Apply ``rows`` to each pair of blocks (and its key) in which some pair may be a link."""
+    kind, columns = StructType.fromDDL(schema), [*_MEMBER, *extra]
+
+    def run(batches):
+        arrow, found = to_arrow_schema(kind), []
+        members = (r for batch in batches for k in range(0, batch.num_rows, 2_000)
+                   for r in zip(*(batch.column(c).slice(k, 2_000).to_pylist() for c in columns),
+                                strict=True))
+        for (key, _, _), group in groupby(members, key=lambda r: r[:3]):
+            block = _Block(list(group), percent)
+            if np.isfinite(block.weights).any():
+                found += rows(block, key)
+            if len(found) > 50_000:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, f.type) for c, f in zip(zip(*found), arrow, strict=True)],
+                    schema=arrow)
+                found = []
+        if found:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(zip(*found), arrow, strict=True)],
+                schema=arrow)
+
+    return (dealt.select(*columns).repartition("key", "i", "j")
+            .sortWithinPartitions("key", "i", "j").mapInArrow(run, kind))
+
+
+def _deal(members: DataFrame, bytes_of: str) -> DataFrame:
+    """Members of groups that hold several components, once for each pair of their blocks."""
+    groups = (members.groupBy("key")
+              .agg(F.count("*").alias("n"), F.min("component").alias("first"),
+                   F.max("component").alias("last"),
+                   F.sum(F.expr(bytes_of).cast("bigint")).alias("bytes"))
+              .where("n > 2 and first < last")
+              .select("key", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("bytes") / BLOCK_BYTES))
+                      .cast("int").alias("blocks")))
+    return (members.join(groups, "key").withColumn("own", F.pmod(F.hash("set_id"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")))
+
+
 def link_sets(docs: DataFrame, units: DataFrame, pieces: Pieces) -> DataFrame:
     """Links (a, b) between set_ids that make up the same components as all links would.
 
@@ -220,33 +326,24 @@ def link_sets(docs: DataFrame, units: DataFrame, pieces: Pieces) -> DataFrame:
         df.write.parquet(f"{at}/{name}")
         return spark.read.parquet(f"{at}/{name}")
 
-    def may_link(size_a: int, size_b: int, differ: int) -> bool:
-        return differ * (100 + percent) <= (100 - percent) * (size_a + size_b)
-
     def sketches_allow(size_a, size_b, a, b) -> bool:
         width = min(len(a), len(b)) // 8
-        return may_link(size_a, size_b,
-                        int(np.bitwise_count(_fold(a, width) ^ _fold(b, width)).sum()))
-
-    def sets_link(a, b) -> bool:
-        a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        return 100 * both >= percent * (len(a) + len(b) - both)
+        return _may_link(size_a, size_b,
+                         int(np.bitwise_count(_fold(a, width) ^ _fold(b, width)).sum()), percent)
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         pairs = stored(pairs, f"{name}_pairs")
         ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         sets = stored(_read_sets(docs, units, ids, pieces), f"{name}_sets")
-        return stored(_filter_pairs(_with_both(pairs, sets), sets_link, ["a_hashes", "b_hashes"]),
-                      name)
-
-    group = Window.partitionBy("key")
-    shared = stored(
-        units.where("keys is not null").select("set_id", F.explode("keys").alias("key"))
-        .withColumn("low", F.min("set_id").over(group))
-        .withColumn("high", F.max("set_id").over(group))
-        .where("low < high").dropDuplicates(["key", "set_id"]).select("key", "set_id", "low"),
-        "shared")
+        return stored(_filter_pairs(_with_both(pairs, sets), lambda a, b: _sets_link(a, b, percent),
+                                    ["a_hashes", "b_hashes"]), name)
+
+    keyed = units.where("keys is not null").select("set_id", F.explode("keys").alias("key"))
+    groups = stored(keyed.groupBy("key")
+                    .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+                    .where("low < high").select("key", "low"), "groups")
+    shared = stored(_maybe_listed(keyed, groups.select("key"), "key").distinct()
+                    .join(groups, "key"), "shared")
     members = shared.select("set_id").distinct()
     sketches = stored(units.where("keys is not null").join(members, "set_id", "left_semi")
                       .select("set_id", "size", "sketch").dropDuplicates(["set_id"]), "sketches")
@@ -255,51 +352,29 @@ def link_sets(docs: DataFrame, units: DataFrame, pieces: Pieces) -> DataFrame:
     links = verified(_filter_pairs(_with_both(stars, sketches), sketches_allow,
                                    ["a_size", "b_size", "a_sketch", "b_sketch"]), "stars")
 
-    part = connected_components(links).withColumnRenamed("id", "set_id")
-    open_ = (shared.join(part, "set_id", "left")
-             .withColumn("component", F.coalesce("component", "set_id"))
-             .withColumn("members", F.count("*").over(group))
-             .withColumn("first", F.min("component").over(group))
-             .withColumn("last", F.max("component").over(group))
-             .where("members > 2 and first < last"))
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = (open_.withColumn("own", F.pmod(F.hash("set_id"), blocks))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
-             .join(sketches, "set_id")
-             .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"))
-    kind = StructType.fromDDL("a bigint, b bigint")
-    columns = ["key", "i", "j", "set_id", "low", "component", "own", "size", "sketch"]
-
-    def compare(batches):
-        """Pairs of one block pair that may be links between components."""
-        arrow = to_arrow_schema(kind)
-        rows = (r for batch in batches for k in range(0, batch.num_rows, 5_000)
-                for r in zip(*(batch.column(c).slice(k, 5_000).to_pylist() for c in columns),
-                             strict=True))
-        found: set[tuple[int, int]] = set()
-        for (_, i, j), group_ in groupby(rows, key=lambda r: r[:3]):
-            *_, ids, low, component, own, size, sketch = zip(*group_)
-            ids, component, own, size = map(np.array, (ids, component, own, size))
-            width = min(map(len, sketch)) // 8
-            folded = np.stack([_fold(s, width) for s in sketch])
-            for k in np.flatnonzero((own == i) & (ids != low[0])):
-                others = (component != component[k]) & (ids != low[0]) & (
-                    own == j if i < j else ids > ids[k])
-                o = np.flatnonzero(others)
-                differ = np.bitwise_count(folded[o] ^ folded[k]).sum(1, dtype=np.int64)
-                o = o[differ * (100 + percent) <= (100 - percent) * (size[o] + size[k])]
-                found.update((min(x, y), max(x, y)) for x, y in
-                             zip([int(ids[k])] * len(o), ids[o].tolist()))
-            if len(found) > 50_000:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in zip(*found)], schema=arrow)
-                found.clear()
-        if found:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in zip(*found)], schema=arrow)
-
-    rest = _filter_pairs(
-        _with_both(dealt.select(*columns).mapInArrow(compare, kind).distinct(), sketches),
-        sketches_allow, ["a_size", "b_size", "a_sketch", "b_sketch"])
-    return links.union(verified(rest, "rest"))
+    def with_components(rows: DataFrame) -> DataFrame:
+        part = connected_components(links).withColumnRenamed("id", "set_id")
+        return (rows.join(part, "set_id", "left")
+                .withColumn("component", F.coalesce("component", "set_id")).join(sketches, "set_id"))
+
+    def likely(block: _Block, key: int) -> list[tuple]:
+        pairs = span(block.weights, block.label, lambda x, y: True)
+        return [tuple(sorted((int(block.ids[x]), int(block.ids[y])))) for x, y in pairs]
+
+    def undecided(block: _Block, key: int) -> list[tuple]:
+        return [(key, int(i)) for i in block.ids[np.isfinite(block.weights).any(1)]]
+
+    def exact(block: _Block, key: int) -> list[tuple]:
+        sets = block.rest[0]
+        pairs = span(block.weights, block.label, lambda x, y: _sets_link(sets[x], sets[y], percent))
+        return [(int(block.ids[x]), int(block.ids[y])) for x, y in pairs]
+
+    pairs = _per_block(_deal(with_components(shared), "length(sketch)"), likely,
+                       "a bigint, b bigint", percent)
+    links = links.union(verified(pairs.distinct(), "likely"))
+    left = stored(_per_block(_deal(with_components(shared), "length(sketch)"), undecided,
+                             "key bigint, set_id bigint", percent).distinct(), "undecided")
+    sets = stored(_read_sets(docs, units, left.select("set_id").distinct(), pieces), "undecided_sets")
+    rest = with_components(left.join(groups, "key")).join(sets, "set_id")
+    return links.union(stored(_per_block(_deal(rest, "length(hashes)"), exact, "a bigint, b bigint",
+                                         percent, ("hashes",)), "exact"))

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from killboard.llm import cap_filters, repeated_passages, shingle_join
+from killboard.llm import cap_filters, repeated_passages, set_links, shingle_join
 from killboard.llm.components import connected_components
 
 
@@ -58,6 +58,31 @@ def test_groups_equal_those_of_all_pairs(spark, size, percent):
     assert sorted(map(tuple, found)) == sorted((d, len(sets[d]), low[d]) for d in sets)
 
 
+def test_a_crowd_of_near_copies_makes_few_pairs(spark, monkeypatch):
+    """Copies of one made-up text, most of which are too far from the lowest one to be linked to it."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(90)]
+    texts = []
+    for _ in range(150):
+        own = list(base)
+        for _ in range(rng.randrange(1, 5)):
+            own[rng.randrange(90)] = f"x{rng.randrange(9000)}"
+        texts.append(" ".join(own))
+    sets = {i: shingles(t, 4) for i, t in enumerate(texts)}
+    low = reachable(sets, [(a, b) for a, b in combinations(sets, 2)
+                           if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])])
+    made = []
+    real = set_links._filter_pairs
+    monkeypatch.setattr(set_links, "_filter_pairs", lambda pairs, *a: made.append(pairs.count())
+                        or real(pairs, *a))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block in (1_000, 40):
+        monkeypatch.setattr(set_links, "BLOCK", block)
+        found = shingle_join.group_near_copies(docs, 4, 85).collect()
+        assert {r.doc_id: r.component_id for r in found} == low
+    assert len(set(low.values())) > 1 and max(made) < 150 * 20
+
+
 def test_no_documents_have_no_groups(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert shingle_join.group_near_copies(docs).count() == 0
