@@ -9,7 +9,8 @@ their size, groups that share a key cost few verified pairs:
 2. Groups that these links have joined are done. In the others, members of
    different components are compared by their sketches. A sketch bounds the
    difference of two sets from below, so no link is lost. Of the pairs that
-   may be links, only as many as could join all components leave the task.
+   may be links, only as many as could join all components leave the task. Each
+   set takes part in its largest open group only; near-copies share many.
 3. Few groups are still open then. Sets that may be linked to another component
    meet once more, with their elements, and are compared exactly.
 
@@ -352,8 +353,8 @@ def link_sets(docs: DataFrame, units: DataFrame, pieces: Pieces) -> DataFrame:
     links = verified(_filter_pairs(_with_both(stars, sketches), sketches_allow,
                                    ["a_size", "b_size", "a_sketch", "b_sketch"]), "stars")
 
-    def with_components(rows: DataFrame) -> DataFrame:
-        part = connected_components(links).withColumnRenamed("id", "set_id")
+    def with_components(rows: DataFrame, part: DataFrame) -> DataFrame:
+        part = part.withColumnRenamed("id", "set_id")
         return (rows.join(part, "set_id", "left")
                 .withColumn("component", F.coalesce("component", "set_id")).join(sketches, "set_id"))
 
@@ -369,12 +370,23 @@ def link_sets(docs: DataFrame, units: DataFrame, pieces: Pieces) -> DataFrame:
         pairs = span(block.weights, block.label, lambda x, y: _sets_link(sets[x], sets[y], percent))
         return [(int(block.ids[x]), int(block.ids[y])) for x, y in pairs]
 
-    pairs = _per_block(_deal(with_components(shared), "length(sketch)"), likely,
-                       "a bigint, b bigint", percent)
+    part = connected_components(links)
+    open_ = (shared.join(part.toDF("set_id", "component"), "set_id", "left").groupBy("key")
+             .agg(F.count("*").alias("n"), F.min(F.coalesce("component", "set_id")).alias("first"),
+                  F.max(F.coalesce("component", "set_id")).alias("last"))
+             .where("n > 2 and first < last").select("key", "n"))
+    most = (shared.join(open_, "key").groupBy("set_id").agg(F.max(F.struct("n", "key")).alias("most"))
+            .select("set_id", F.col("most.key").alias("key")))
+    crowds = _deal(with_components(most.join(groups, "key"), part), "length(sketch)")
+    pairs = _per_block(crowds, likely, "a bigint, b bigint", percent)
     links = links.union(verified(pairs.distinct(), "likely"))
-    left = stored(_per_block(_deal(with_components(shared), "length(sketch)"), undecided,
-                             "key bigint, set_id bigint", percent).distinct(), "undecided")
+    part = connected_components(links)
+    open_ = _deal(with_components(shared, part), "length(sketch)")
+    left = stored(_per_block(open_, undecided, "key bigint, set_id bigint", percent).distinct(),
+                  "undecided")
+    if left.isEmpty():
+        return links
     sets = stored(_read_sets(docs, units, left.select("set_id").distinct(), pieces), "undecided_sets")
-    rest = with_components(left.join(groups, "key")).join(sets, "set_id")
+    rest = with_components(left.join(groups, "key"), part).join(sets, "set_id")
     return links.union(stored(_per_block(_deal(rest, "length(hashes)"), exact, "a bigint, b bigint",
                                          percent, ("hashes",)), "exact"))
