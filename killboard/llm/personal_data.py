@@ -46,6 +46,15 @@ _AGAINST = {
 }
 _REACH = 40
 _STEP = 0.1
+#: Spans that score less, such as version numbers that look like addresses, are listed but not masked.
+MASK_FROM = 0.5
+
+
+def _whole_words(words: tuple[str, ...]) -> re.Pattern[str]:
+    return re.compile(rf"\b(?:{'|'.join(words)})s?\b", re.IGNORECASE)
+
+
+_HINTS = {kind: (_whole_words(_FOR[kind]), _whole_words(_AGAINST[kind])) for kind in KINDS}
 
 
 class Span(NamedTuple):
@@ -116,23 +125,35 @@ def _ibans(text: str):
 _FINDERS = dict(zip(KINDS, (_emails, _ips, _cards, _phones, _ibans), strict=True))
 
 
+def _context(text: str, start: int, end: int) -> str:
+    """The text around a span, without words that the reach cuts off."""
+    low, high = max(0, start - _REACH), min(len(text), end + _REACH)
+    while 0 < low < start and text[low - 1].isalnum():
+        low += 1
+    while end < high < len(text) and text[high].isalnum():
+        high -= 1
+    return f"{text[low:start]} | {text[end:high]}"
+
+
 def find_spans(text: str | None) -> list[Span]:
     """All confirmed spans of a text, by kind as in ``KINDS``, then by start."""
     out = []
     for kind, finder in _FINDERS.items():
         for start, end in finder(text or ""):
-            near = (text[max(0, start - _REACH):start] + " " + text[end:end + _REACH]).lower()
-            score = _BASE[kind] + _STEP * (
-                any(w in near for w in _FOR[kind]) - 2 * any(w in near for w in _AGAINST[kind]))
+            near = _context(text, start, end)
+            good, bad = (bool(hint.search(near)) for hint in _HINTS[kind])
+            score = _BASE[kind] + _STEP * (good - 2 * bad)
             out.append(Span(kind, start, end, round(min(1.0, score), 2)))
     return out
 
 
-def mask(text: str | None, spans: list[Span]) -> str | None:
-    """The text with each span replaced by its kind in angle brackets.
+def mask(text: str | None, spans: list[Span], mask_from: float = MASK_FROM) -> str | None:
+    """The text with each span that scores ``mask_from`` or more replaced by its kind.
 
-    Where spans overlap, one mark replaces them all, named for the first.
+    Kinds stand in angle brackets. Where spans overlap, one mark replaces them
+    all, named for the first.
     """
+    spans = [s for s in spans if s.score >= mask_from]
     if not spans:
         return text
     out, at = [], 0
@@ -143,19 +164,18 @@ def mask(text: str | None, spans: list[Span]) -> str | None:
     return "".join([*out, text[at:]])
 
 
-def find_personal_data(docs: DataFrame, min_score: float = 0.0) -> DataFrame:
+def find_personal_data(docs: DataFrame, mask_from: float = MASK_FROM) -> DataFrame:
     """Each document's personal data and its masked text.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
     doc_id, spans (kind, start, end, score; by kind, then start) and masked
-    (the text with all spans replaced). A null text has no spans and stays
-    null; repeated rows give repeated results. Spans that score less than
-    ``min_score`` are left out.
+    (the text with the spans replaced that score ``mask_from`` or more). A null
+    text has no spans and stays null; repeated rows give repeated results.
     """
     def rows(cols):
-        spans = [[s for s in find_spans(t) if s.score >= min_score] for t in cols["text"]]
+        spans = [find_spans(t) for t in cols["text"]]
         return {"doc_id": cols["doc_id"], "spans": [[s._asdict() for s in x] for x in spans],
-                "masked": [mask(t, x) for t, x in zip(cols["text"], spans, strict=True)]}
+                "masked": [mask(t, x, mask_from) for t, x in zip(cols["text"], spans, strict=True)]}
 
     return map_rows(
         docs.select("doc_id", "text"), rows,
@@ -171,7 +191,10 @@ def span_list(spans, kinds: tuple[str, ...] = KINDS):
 
 
 def mask_texts(docs: DataFrame) -> DataFrame:
-    """``docs`` with all personal data masked in ``text`` and ``n_chars`` brought up to date."""
+    """``docs`` with personal data masked in ``text`` and ``n_chars`` brought up to date.
+
+    Spans that score less than ``MASK_FROM`` stay. Null texts stay null.
+    """
     @F.pandas_udf("string")
     def masked(texts: pd.Series) -> pd.Series:
         return pd.Series([mask(t, find_spans(t)) for t in texts], dtype=object)

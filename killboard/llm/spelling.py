@@ -26,7 +26,7 @@ LEAST_CHARS, LEAST_TIMES = 5, 3
 #: A form must be this many times as frequent as its variant.
 TIMES_AS_FREQUENT = 2
 #: Distinct words that a task counts before it hands them on.
-COUNTED = 500_000
+COUNTED = 150_000
 #: Up to this many code points, a rotation is kept as text, beyond as a digest of its two parts.
 LITERAL = 64
 

@@ -97,6 +97,16 @@ def test_checksums_and_patterns_decide_on_personal_data(text, kinds):
     assert [s.kind for s in personal_data.find_spans(text)] == kinds
 
 
+@pytest.mark.parametrize("before,score,masked", [
+    ("server", 0.7, True), ("observer", 0.6, True), ("version", 0.4, False), ("aversions", 0.6, True),
+    ("x" * 30 + "version " + "y" * 34, 0.6, True)])
+def test_only_whole_words_count_as_context(before, score, masked):
+    text = f"{before} 10.0.0.1"  # made up
+    spans = personal_data.find_spans(text)
+    assert [s.score for s in spans] == [score]
+    assert personal_data.mask(text, spans) == (f"{before} <ip>" if masked else text)
+
+
 def test_context_moves_the_score_and_masks_hide_the_data(spark):
     near, far = "my card 4111111111111111 ok", "order 4111111111111111"  # made up
     assert personal_data.find_spans(near)[0].score > personal_data.find_spans(far)[0].score
