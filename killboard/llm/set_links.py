@@ -301,18 +301,22 @@ def _per_block(dealt: DataFrame, rows: Callable[[_Block, int], list[tuple]], sch
             .sortWithinPartitions("key", "i", "j").mapInArrow(run, kind))
 
 
-def _deal(members: DataFrame, bytes_of: str) -> DataFrame:
-    """Members of groups that hold several components, once for each pair of their blocks."""
+def _deal(members: DataFrame, bytes_each: float) -> DataFrame:
+    """Members of groups that hold several components, once for each pair of their blocks.
+
+    ``bytes_each`` is what an element of a set takes where sets are compared.
+    """
     groups = (members.groupBy("key")
               .agg(F.count("*").alias("n"), F.min("component").alias("first"),
-                   F.max("component").alias("last"),
-                   F.sum(F.expr(bytes_of).cast("bigint")).alias("bytes"))
+                   F.max("component").alias("last"), F.sum("size").alias("elements"))
               .where("n > 2 and first < last")
-              .select("key", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("bytes") / BLOCK_BYTES))
+              .select("key", F.ceil(F.greatest(F.col("n") / BLOCK,
+                                               F.col("elements") * bytes_each / BLOCK_BYTES))
                       .cast("int").alias("blocks")))
     return (members.join(groups, "key").withColumn("own", F.pmod(F.hash("set_id"), "blocks"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")))
+            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+            .drop("blocks", "other"))
 
 
 def link_sets(docs: DataFrame, units: DataFrame, pieces: Pieces) -> DataFrame:
@@ -356,7 +360,12 @@ def link_sets(docs: DataFrame, units: DataFrame, pieces: Pieces) -> DataFrame:
     def with_components(rows: DataFrame, part: DataFrame) -> DataFrame:
         part = part.withColumnRenamed("id", "set_id")
         return (rows.join(part, "set_id", "left")
-                .withColumn("component", F.coalesce("component", "set_id")).join(sketches, "set_id"))
+                .withColumn("component", F.coalesce("component", "set_id"))
+                .join(sketches.select("set_id", "size"), "set_id"))
+
+    def dealt(rows: DataFrame, bytes_each: float) -> DataFrame:
+        """Open groups' members with their sketches, which join last and are shuffled once."""
+        return _deal(rows, bytes_each).join(sketches.drop("size"), "set_id")
 
     def likely(block: _Block, key: int) -> list[tuple]:
         pairs = span(block.weights, block.label, lambda x, y: True)
@@ -377,16 +386,16 @@ def link_sets(docs: DataFrame, units: DataFrame, pieces: Pieces) -> DataFrame:
              .where("n > 2 and first < last").select("key", "n"))
     most = (shared.join(open_, "key").groupBy("set_id").agg(F.max(F.struct("n", "key")).alias("most"))
             .select("set_id", F.col("most.key").alias("key")))
-    crowds = _deal(with_components(most.join(groups, "key"), part), "length(sketch)")
+    crowds = dealt(with_components(most.join(groups, "key"), part), 0.5)
     pairs = _per_block(crowds, likely, "a bigint, b bigint", percent)
     links = links.union(verified(pairs.distinct(), "likely"))
     part = connected_components(links)
-    open_ = _deal(with_components(shared, part), "length(sketch)")
+    open_ = dealt(with_components(shared, part), 0.5)
     left = stored(_per_block(open_, undecided, "key bigint, set_id bigint", percent).distinct(),
                   "undecided")
     if left.isEmpty():
         return links
     sets = stored(_read_sets(docs, units, left.select("set_id").distinct(), pieces), "undecided_sets")
-    rest = with_components(left.join(groups, "key"), part).join(sets, "set_id")
-    return links.union(stored(_per_block(_deal(rest, "length(hashes)"), exact, "a bigint, b bigint",
-                                         percent, ("hashes",)), "exact"))
+    rest = dealt(with_components(left.join(groups, "key"), part), 8.5).join(sets, "set_id")
+    return links.union(stored(_per_block(rest, exact, "a bigint, b bigint", percent, ("hashes",)),
+                              "exact"))
