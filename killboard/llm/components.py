@@ -16,9 +16,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     of them, first the higher ones, then the lower ones, until only stars are
     left (large-star, small-star). Minima are aggregated before the shuffle
     and Spark splits the joins on ids with very many links. Each pass ends in
-    a checkpoint, which cuts the lineage.
+    a checkpoint, which cuts the lineage. Spark deletes a pass's shuffle files
+    only when the driver's JVM collects its garbage; short passes seldom make
+    it do so, and are followed by a call for it.
     """
-    checkpoint_root(links.sparkSession)
+    spark = links.sparkSession
+    checkpoint_root(spark)
     a, b = links.columns
     links = (links.where(F.col(a) != F.col(b))
              .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
@@ -35,6 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                                                    F.col("least").alias("low"))
                  .union(least.select("high", F.col("least").alias("low"))).distinct()
                  .checkpoint())
+        del both, least, large, pairs
+        spark.sparkContext._jvm.System.gc()
         now = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if now == before:
             break

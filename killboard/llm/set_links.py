@@ -388,14 +388,15 @@ def link_sets(docs: DataFrame, units: DataFrame, pieces: Pieces) -> DataFrame:
             .select("set_id", F.col("most.key").alias("key")))
     crowds = dealt(with_components(most.join(groups, "key"), part), 0.5)
     pairs = _per_block(crowds, likely, "a bigint, b bigint", percent)
-    links = links.union(verified(pairs.distinct(), "likely"))
-    part = connected_components(links)
+    # From here on, components stand for the links that made them: stars need few passes.
+    part = connected_components(part.union(verified(pairs.distinct(), "likely")))
+    done = part.toDF("a", "b")
     open_ = dealt(with_components(shared, part), 0.5)
     left = stored(_per_block(open_, undecided, "key bigint, set_id bigint", percent).distinct(),
                   "undecided")
     if left.isEmpty():
-        return links
+        return done
     sets = stored(_read_sets(docs, units, left.select("set_id").distinct(), pieces), "undecided_sets")
     rest = dealt(with_components(left.join(groups, "key"), part), 8.5).join(sets, "set_id")
-    return links.union(stored(_per_block(rest, exact, "a bigint, b bigint", percent, ("hashes",)),
-                              "exact"))
+    return done.union(stored(_per_block(rest, exact, "a bigint, b bigint", percent, ("hashes",)),
+                             "exact"))
