@@ -23,8 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from killboard.llm.batches import slices
-from killboard.llm.components import connected_components
-from killboard.llm.set_links import Pieces, cut_texts, link_sets, mix
+from killboard.llm.set_links import Pieces, cut_texts, join_sets, mix
 from killboard.session import scratch_dir
 
 #: Words from which a paragraph or a run counts; shorter repeats are common phrases.
@@ -67,9 +66,8 @@ def repeated_paragraphs(docs: DataFrame, percent: int = 80, recall: float = 0.99
     at = scratch_dir(spark, "paragraphs")
     cut_texts(docs, pieces).write.parquet(f"{at}/units")
     units = spark.read.parquet(f"{at}/units")
-    groups = connected_components(link_sets(docs, units, pieces)).withColumnRenamed("id", "set_id")
     named = (units.select("doc_id", "start", "end", "words", "set_id")
-             .join(groups, "set_id", "left")
+             .join(join_sets(docs, units, pieces), "set_id", "left")
              .withColumn("cluster", F.coalesce("component", "set_id")))
     first = (named.groupBy("cluster").agg(F.min(F.struct("doc_id", "start")).alias("first"),
                                           F.count("*").alias("n")).where("n > 1"))

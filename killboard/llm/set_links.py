@@ -319,8 +319,8 @@ def _deal(members: DataFrame, bytes_each: float) -> DataFrame:
             .drop("blocks", "other"))
 
 
-def link_sets(docs: DataFrame, units: DataFrame, pieces: Pieces) -> DataFrame:
-    """Links (a, b) between set_ids that make up the same components as all links would.
+def join_sets(docs: DataFrame, units: DataFrame, pieces: Pieces) -> DataFrame:
+    """The lowest set_id that each linked set can reach: set_id and component.
 
     ``units`` is a stored table of ``cut_texts(docs, pieces)``.
     """
@@ -390,13 +390,12 @@ def link_sets(docs: DataFrame, units: DataFrame, pieces: Pieces) -> DataFrame:
     pairs = _per_block(crowds, likely, "a bigint, b bigint", percent)
     # From here on, components stand for the links that made them: stars need few passes.
     part = connected_components(part.union(verified(pairs.distinct(), "likely")))
-    done = part.toDF("a", "b")
     open_ = dealt(with_components(shared, part), 0.5)
     left = stored(_per_block(open_, undecided, "key bigint, set_id bigint", percent).distinct(),
                   "undecided")
     if left.isEmpty():
-        return done
+        return part.toDF("set_id", "component")
     sets = stored(_read_sets(docs, units, left.select("set_id").distinct(), pieces), "undecided_sets")
     rest = dealt(with_components(left.join(groups, "key"), part), 8.5).join(sets, "set_id")
-    return done.union(stored(_per_block(rest, exact, "a bigint, b bigint", percent, ("hashes",)),
-                             "exact"))
+    links = stored(_per_block(rest, exact, "a bigint, b bigint", percent, ("hashes",)), "exact")
+    return connected_components(part.union(links)).toDF("set_id", "component")

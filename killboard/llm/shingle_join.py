@@ -16,8 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from killboard.llm.components import connected_components
-from killboard.llm.set_links import Pieces, cut_texts, link_sets, mix
+from killboard.llm.set_links import Pieces, cut_texts, join_sets, mix
 from killboard.session import scratch_dir
 
 #: Up to this many differing elements, signatures take two parts each, else one.
@@ -110,14 +109,11 @@ def group_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     at = scratch_dir(spark, "near-copies")
     cut_texts(docs, pieces).write.parquet(f"{at}/units")
     units = spark.read.parquet(f"{at}/units")
-    links = link_sets(docs, units, pieces)
     first = units.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    named = links
-    for side in "ab":
-        named = named.join(first.select(F.col("set_id").alias(side),
-                                        F.col("first").alias(f"doc_{side}")), side)
-    groups = connected_components(named.select("doc_a", "doc_b")).toDF("first", "component")
+    linked = join_sets(docs, units, pieces).join(first, "set_id")
+    lowest = linked.groupBy("component").agg(F.min("first").alias("lowest"))
+    named = linked.join(lowest, "component").select("set_id", "lowest")
     return (units.select("doc_id", "set_id", F.col("size").cast("bigint").alias("n_shingles"))
-            .join(first.join(groups, "first", "left"), "set_id", "left")
+            .join(first.join(named, "set_id", "left"), "set_id", "left")
             .select("doc_id", "n_shingles",
-                    F.coalesce("component", "first", "doc_id").alias("component_id")))
+                    F.coalesce("lowest", "first", "doc_id").alias("component_id")))
