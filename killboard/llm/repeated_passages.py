@@ -5,13 +5,15 @@ shingles. MinHash bands, tuned for high recall, bring candidates together, the
 exact Jaccard similarity decides, and each connected group keeps its first
 paragraph. A passage copied into the middle of another paragraph is found word
 by word: each window of ``MIN_WORDS`` words that an earlier document also has
-is repeated, and neighbouring windows make up one run.
+is repeated, and neighbouring windows make up one run. Most windows are
+compared together, in stretches whose bounds follow from the words alone.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -29,10 +31,8 @@ from killboard.session import scratch_dir
 #: Words from which a paragraph or a run counts; shorter repeats are common phrases.
 MIN_WORDS = 35
 _LINE = re.compile(r"[^\n]+")
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _MARKS = b".,;:!?\"'()[]"
-#: Places for hashed phrases, 8 MB of bits. The fuller they are, the more windows are compared.
-_PHRASE_BITS = 1 << 26
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tune_bands(similarity: float, recall: float, rows: int = 4) -> int:
@@ -112,52 +112,80 @@ def least_in_windows(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:])
 
 
-def _windows(docs: DataFrame, min_words: int, rows, schema: str) -> DataFrame:
-    """Apply ``rows`` to each text of ``min_words`` words or more.
+def _word_bounds(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends, in code points."""
+    code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    blank = np.concatenate([[True], (code == 32) | ((code >= 9) & (code <= 13)), [True]])
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    return edges[::2], edges[1::2]
 
-    It gets the text, the hashes of its words and each window's phrase: the one
-    with the least hash of all in the window, so equal windows have equal ones.
+
+def _from_texts(docs: DataFrame, min_words: int, rows: Callable[..., tuple[np.ndarray, ...]],
+                schema: str) -> DataFrame:
+    """Columns that ``rows`` makes of each text of ``min_words`` words or more.
+
+    It gets the text, the hashes of its words and the values of any columns
+    after doc_id and text.
     """
-    kind, phrase = StructType.fromDDL(f"doc_id bigint, {schema}"), (min_words + 3) // 4
+    kind = StructType.fromDDL(f"doc_id bigint, {schema}")
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow, words = to_arrow_schema(kind), _PlainWords()
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for a, b in slices(texts):
-                ids, parts = batch.column("doc_id").slice(a, b - a).to_pylist(), []
-                for doc, text in zip(ids, texts[a:b], strict=True):
+                ids, *more = (c.slice(a, b - a).to_pylist()
+                              for n, c in zip(batch.schema.names, batch.columns) if n != "text")
+                parts = []
+                for doc, text, *values in zip(ids, texts[a:b], *more, strict=True):
                     own = (text or "").lower().encode("utf-8", "surrogatepass").split()
                     if len(own) < min_words:
                         continue
                     h = np.fromiter(map(words.__getitem__, own), np.uint64, len(own))
-                    columns = rows(text, h, least_in_windows(hash_windows(h, phrase),
-                                                             min_words - phrase + 1))
-                    if len(columns[0]):
-                        parts.append((np.full(len(columns[0]), doc), *columns))
+                    columns = rows(text, h, *values)
+                    parts.append((np.full(len(columns[0]), doc), *columns))
                 if parts:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.concatenate(c), f.type)
                          for c, f in zip(zip(*parts), arrow, strict=True)], schema=arrow)
 
-    return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(run, kind)
+    return docs.where("doc_id is not null").mapInArrow(run, kind)
 
 
-def _shared_phrases(docs: DataFrame, min_words: int) -> np.ndarray:
-    """Bits that are set at the places of all phrases that several documents have."""
-    found = _windows(docs, min_words, lambda text, h, phrases: (np.unique(phrases).view(np.int64),),
-                     "phrase bigint")
-    place = F.col("phrase").bitwiseAND(F.lit(_PHRASE_BITS - 1))
-    maps = (found.groupBy("phrase")
-            .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-            .where("first < last").select(place.alias("place"))
-            .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
-    # A place p > 0 is bit (p - 1) % 32768 of bucket 1 + (p - 1) // 32768; place 0 is bucket 0's.
-    bits = np.zeros(_PHRASE_BITS // 8 + 4096, np.uint8)
-    for bucket, part in maps.collect():
-        bits[bucket * 4096:(bucket + 1) * 4096] = np.frombuffer(part, np.uint8)
-    return bits
+def _cut_stretches(text: str, h: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """A text's windows, in stretches of neighbours that have the same phrase.
+
+    A window's phrase is the one with the least hash of all in the window, so
+    copies of a passage are cut alike, but for the stretches at its ends.
+    """
+    phrase = (min_words + 3) // 4
+    phrases = least_in_windows(hash_windows(h, phrase), min_words - phrase + 1)
+    place = np.flatnonzero(np.append(True, phrases[1:] != phrases[:-1]))
+    n = np.diff(np.append(place, len(phrases)))
+    power = np.cumprod(np.full(n.max(), _ODD))[np.arange(len(phrases)) - np.repeat(place, n)]
+    digest = mix(np.add.reduceat(hash_windows(h, min_words) * power, place) + n.astype(np.uint64))
+    starts, ends = _word_bounds(text)
+    return (place, n, starts[place], ends[place + n + min_words - 2],
+            phrases[place].view(np.int64), digest.view(np.int64))
+
+
+def _list_windows(text: str, h: np.ndarray, digests: list[int], min_words: int
+                  ) -> tuple[np.ndarray, ...]:
+    """The single windows of those of a text's stretches that have these digests."""
+    _, n, _, _, _, digest = _cut_stretches(text, h, min_words)
+    place = np.flatnonzero(np.repeat(np.isin(digest, digests), n))
+    starts, ends = _word_bounds(text)
+    return (place, np.ones_like(place), starts[place], ends[place + min_words - 1],
+            hash_windows(h, min_words)[place].view(np.int64))
+
+
+def _known_before(rows: DataFrame, first: DataFrame) -> DataFrame:
+    """Rows whose digest an earlier document has, with the place there."""
+    return (rows.join(first.where("first.doc_id < last").select("digest", "first"), "digest")
+            .where("doc_id > first.doc_id")
+            .select("doc_id", F.col("first.doc_id").alias("first_doc_id"),
+                    (F.col("place") - F.col("first.place")).alias("shift"),
+                    "place", "n", "start", "end"))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -167,40 +195,43 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     whole run in one piece. Where no earlier document has all of a passage,
     each part has a run of its own, and these may overlap.
 
-    Only windows whose phrase several documents have can be repeated; the
-    others are left out where the texts are read.
+    Whole stretches of windows are compared first. That settles all but those
+    in the first document that has a stretch. Their windows are compared one by
+    one if another document is the first to have a stretch of the same phrase.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(_shared_phrases(docs, min_words))
-
-    def rows(text, h, phrases):
-        place = (phrases & np.uint64(_PHRASE_BITS - 1)).astype(np.int64)
-        at = np.where(place > 0, place - 1 + 32768, 0)
-        hit = np.flatnonzero(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1)
-        if not len(hit):
-            return (hit,) * 4
-        spans = np.array([m.span() for m in _WORD.finditer(text)])
-        return (hit, spans[hit, 0], spans[hit + min_words - 1, 1],
-                hash_windows(h, min_words)[hit].view(np.int64))
-
-    at = scratch_dir(spark, "windows")
-    _windows(docs, min_words, rows, "place int, start int, end int, digest bigint"
-             ).write.parquet(f"{at}/all")
-    windows = spark.read.parquet(f"{at}/all")
-    known = (windows.groupBy("digest")
-             .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-             .where("first.doc_id < last")
-             .select("digest", F.col("first.doc_id").alias("first_doc_id"),
-                     F.col("first.place").alias("first_place")))
+    at, spark = scratch_dir(docs.sparkSession, "runs"), docs.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{at}/{name}")
+        return spark.read.parquet(f"{at}/{name}")
+
+    texts = docs.select("doc_id", "text")
+    stretches = stored(_from_texts(
+        texts, min_words, partial(_cut_stretches, min_words=min_words),
+        "place int, n int, start int, end int, phrase bigint, digest bigint"), "stretches")
+    first = stored(stretches.groupBy("phrase", "digest")
+                   .agg(F.min(F.struct("doc_id", "place")).alias("first"),
+                        F.max("doc_id").alias("last")), "first")
+    several = (first.groupBy("phrase").agg(F.min("first.doc_id").alias("low"),
+                                           F.max("first.doc_id").alias("high"))
+               .where("low < high").select("phrase"))
+    unsettled = (first.join(several, "phrase", "left_semi").groupBy("first.doc_id")
+                 .agg(F.collect_list("digest").alias("digests")))
+    windows = stored(_from_texts(
+        texts.join(unsettled, "doc_id"), min_words, partial(_list_windows, min_words=min_words),
+        "place int, n int, start int, end int, digest bigint"), "windows")
+    first_window = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("first"),
+                                                 F.max("doc_id").alias("last"))
+    known = _known_before(stretches, first).union(_known_before(windows, first_window))
     same = ["doc_id", "first_doc_id", "shift"]
-    return (windows.join(known, "digest").where("doc_id > first_doc_id")
-            .select("doc_id", "first_doc_id", (F.col("place") - F.col("first_place")).alias("shift"),
-                    "place", "start", "end")
-            .withColumn("run", F.col("place") - F.row_number().over(
-                Window.partitionBy(*same).orderBy("place")))
+    order = Window.partitionBy(*same).orderBy("place")
+    reached = F.max(F.col("place") + F.col("n")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (known.withColumn("new", F.coalesce(F.col("place") > reached, F.lit(True)).cast("int"))
+            .withColumn("run", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy(*same, "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 (F.count("*") + min_words - 1).cast("int").alias("words"))
+                 (F.max(F.col("place") + F.col("n")) - F.min("place") + min_words - 1)
+                 .cast("int").alias("words"))
             .select("doc_id", "start", "end", "words", "first_doc_id"))
 
 

@@ -1,6 +1,7 @@
 """Near-copies, repeated passages and near vectors against comparisons of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -160,6 +161,26 @@ def test_copied_runs_are_found_at_every_word_and_name_a_document_that_has_them(s
     assert found == expected and len({d for d, _ in found}) > 10
 
 
+def test_repeated_words_are_those_of_all_windows(spark):
+    rng, size = random.Random(5), 8
+    passages = [" ".join(rng.choices("abcdefgh", k=rng.randrange(4, 30))) for _ in range(12)]
+    docs = [(i, " ".join(rng.choice(passages) if rng.random() < 0.7 else str(rng.random())
+                         for _ in range(rng.randrange(9)))) for i in range(60)]
+    docs += [docs[7], (70, "a " * 50), (71, "a " * 30), (72, None), (73, ""), (None, docs[3][1])]
+    found = {}
+    for r in repeated_passages.repeated_runs(
+            spark.createDataFrame(docs, "doc_id long, text string"), size).collect():
+        found.setdefault(r.doc_id, set()).update(range(r.start, r.end))
+    before: set[tuple[str, ...]] = set()
+    for doc_id, text in dict(d for d in docs if d[0] is not None).items():
+        spans = [m.span() for m in re.finditer(r"\S+", text or "")]
+        windows = [tuple(text[a:b] for a, b in spans[i:i + size]) for i in range(len(spans) - size + 1)]
+        hit = {c for i, w in enumerate(windows) if w in before
+               for c in range(spans[i][0], spans[i + size - 1][1])}
+        assert found.get(doc_id, set()) == hit, doc_id
+        before.update(windows)
+
+
 def test_a_common_sentence_does_not_decide_which_document_is_named(spark):
     common, passage = "Thank you all.", " ".join(f"w{i}" for i in range(40)) + "."  # made up
     docs = spark.createDataFrame([(0, common), (1, f"{passage} {common}"),
