@@ -42,8 +42,9 @@ def tune_bands(similarity: float, recall: float, rows: int = 4) -> int:
 
 def min_hash_keys(hashes: np.ndarray, bands: int, rows: int = 4) -> np.ndarray:
     """One key for each band: its number and the set's minima under its hash functions."""
-    salt = mix(np.arange(1, bands * rows + 1, dtype=np.uint64))
-    least = np.array([((hashes ^ s) * (s | np.uint64(1))).min() for s in salt]).reshape(bands, rows)
+    salt = mix(np.arange(1, bands * rows + 1, dtype=np.uint64))[:, None]
+    least = np.min([((hashes[i:i + 4096] ^ salt) * (salt | np.uint64(1))).min(1)
+                    for i in range(0, len(hashes), 4096)], axis=0).reshape(bands, rows)
     out = np.arange(bands, dtype=np.uint64)
     for column in least.T:
         out = mix(out * np.uint64(31) + column)
