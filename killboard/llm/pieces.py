@@ -94,11 +94,17 @@ def make_vocabulary(pieces: Iterable[tuple[str, float, str]], merges: bool) -> V
 
 
 def load_vocabulary(path: str) -> Vocabulary:
-    """Read a SentencePiece model file. The file is read where this is called."""
+    """Read a SentencePiece model file. The file is read where this is called.
+
+    Texts are encoded as they are, so models that rewrite them first are refused.
+    """
     from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
     p = SentencePieceProcessor(model_file=path)
     model = sentencepiece_model_pb2.ModelProto.FromString(p.serialized_model_proto())
+    rules = model.normalizer_spec
+    if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix:
+        raise ValueError(f"{path} normalises texts, which is not supported")
     kind = lambda i: ("byte" if p.is_byte(i) else "unknown" if p.is_unknown(i)
                       else "control" if p.is_control(i) or p.is_unused(i) else "normal")
     return make_vocabulary(
@@ -263,17 +269,21 @@ def _decoder(v: Vocabulary):
     return run
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Each document's ids.
 
     ``docs`` needs doc_id and text; other columns are ignored. Returns doc_id,
     ids (null for a null text, none for an empty one) and n_tokens (then 0).
     Texts are encoded whole and in full; repeated rows give repeated results.
+    With ``verify``, the ids are decoded again, and ``restored`` tells whether
+    that gave exactly the text (null for a null text).
     """
-    kind = StructType.fromDDL("doc_id bigint, ids array<int>, n_tokens int")
+    kind = StructType.fromDDL("doc_id bigint, ids array<int>, n_tokens int"
+                              + (", restored boolean" if verify else ""))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow, encoder = to_arrow_schema(kind), Encoder(vocabulary)
+        text_of = _decoder(vocabulary)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for a, b in slices(texts):
@@ -281,9 +291,14 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 missing = pa.array([t is None for t in texts[a:b]])
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids), mask=missing)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(a, b - a), lists.cast(arrow.field("ids").type),
-                     pa.array(sizes.astype(np.int32))], schema=arrow)
+                columns = [batch.column("doc_id").slice(a, b - a),
+                           lists.cast(arrow.field("ids").type), pa.array(sizes.astype(np.int32))]
+                if verify:
+                    columns.append(pa.array(
+                        [None if t is None else text_of(ids[i:j].tolist()) == t
+                         for t, i, j in zip(texts[a:b], ends[:-1], ends[1:], strict=True)],
+                        pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
     return docs.select("doc_id", "text").mapInArrow(run, kind)
 

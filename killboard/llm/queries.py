@@ -108,8 +108,8 @@ def documents_by_target_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document as ids of the vocabulary."""
-    return pieces.encode_texts(_table(spark, folder, "documents"), default_vocabulary())
+    """Every document as ids of the vocabulary, and whether these decode to its text again."""
+    return pieces.encode_texts(_table(spark, folder, "documents"), default_vocabulary(), verify=True)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

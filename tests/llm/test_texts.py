@@ -162,7 +162,8 @@ def test_ids_equal_those_of_the_sentencepiece_library_and_decode_exactly(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary, library = pieces.load_vocabulary(path), SentencePieceProcessor(model_file=path)
     docs = spark.createDataFrame(list(enumerate([*TEXTS, None])), "doc_id long, text string")
-    encoded = pieces.encode_texts(docs, vocabulary).cache()
+    encoded = pieces.encode_texts(docs, vocabulary, verify=True).cache()
+    assert [r.restored for r in encoded.orderBy("doc_id").collect()] == [True] * len(TEXTS) + [None]
     ids = {r.doc_id: r.ids for r in encoded.collect()}
     assert ids.pop(len(TEXTS)) is None
     plain = [i for i, t in enumerate(TEXTS) if pieces.BLANK not in t]
@@ -171,6 +172,17 @@ def test_ids_equal_those_of_the_sentencepiece_library_and_decode_exactly(spark):
         enumerate([*TEXTS, None]))
 
 
+def test_vocabularies_that_rewrite_texts_are_refused(tmp_path):
+    from sentencepiece import sentencepiece_model_pb2
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = sentencepiece_model_pb2.ModelProto.FromString(f.read())
+    model.normalizer_spec.remove_extra_whitespaces = True
+    (tmp_path / "trims.model").write_bytes(model.SerializeToString())
+    with pytest.raises(ValueError, match="normalises"):
+        pieces.load_vocabulary(str(tmp_path / "trims.model"))
+
+
 def test_unigram_paths_have_the_best_total_score():
     rng = np.random.default_rng(2)
     letters = "abc"
