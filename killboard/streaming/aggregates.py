@@ -1,9 +1,9 @@
 """Live counts, boards and match scores of a log that streams in.
 
 Counts by hour or by date have few keys, so Spark's own streaming state keeps
-them. Boards and match scores need sums by match and player, whose number
-nothing bounds; they come from the ingested table instead, for the dates that
-received rows.
+them. Match scores need sums by match and player, whose number nothing bounds;
+each micro-batch stores its own sums, and readers add them up. Boards come from
+the ingested table, for the dates that received rows.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from killboard.plans.boards import store_daily_boards
 from killboard.sources.board_store import BoardStore
 from killboard.streaming.ingest import read_ingested
 
+_SUMS = "match_id string, player_id string, n bigint, kills bigint, last timestamp, batch_id bigint"
+
 
 def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool,
            name: str | None) -> StreamingQuery:
@@ -90,11 +92,44 @@ def start_boards(spark: SparkSession, table: str, store: BoardStore, checkpoint:
     return _start(added.writeStream.foreachBatch(refresh), checkpoint, available_now, name)
 
 
-def match_scores(valid: DataFrame) -> DataFrame:
-    """Per match: rows, the best player's kills, all kills and the latest arrival."""
-    players = valid.groupBy("match_id", "player_id").agg(
+def _player_sums(valid: DataFrame) -> DataFrame:
+    return valid.groupBy("match_id", "player_id").agg(
         F.count("*").alias("n"), F.sum("nb_kills").alias("kills"),
         F.max("received_at").alias("last"))
+
+
+def _scores(players: DataFrame) -> DataFrame:
     return players.groupBy("match_id").agg(
         F.sum("n").alias("n_rows"), F.max("kills").alias("best_player_kills"),
         F.sum("kills").alias("total_kills"), F.max("last").alias("last_received_at"))
+
+
+def match_scores(valid: DataFrame) -> DataFrame:
+    """Per match: rows, the best player's kills, all kills and the latest arrival."""
+    return _scores(_player_sums(valid))
+
+
+def start_match_scores(stream: DataFrame, rules: C.Rules, table: str, checkpoint: str,
+                       available_now: bool = True, name: str | None = None) -> StreamingQuery:
+    """Add each micro-batch's sums by match and player to ``table``.
+
+    A batch costs what its own rows cost: it reads no earlier rows and keeps no
+    state. Its sums are stored under its number, so a batch repeated after a
+    failure replaces them.
+    """
+    (stream.sparkSession.createDataFrame([], _SUMS).write.mode("ignore").partitionBy("batch_id")
+     .parquet(table))  # readable before the first rows arrive
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        (_player_sums(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(table))
+
+    return _start(stream.where(V.is_valid(rules)).writeStream.foreachBatch(add), checkpoint,
+                  available_now, name)
+
+
+def read_match_scores(spark: SparkSession, table: str) -> DataFrame:
+    """Scores as ``match_scores`` gives them, of all rows that ``start_match_scores`` has seen."""
+    return _scores(spark.read.schema(_SUMS).parquet(table).groupBy("match_id", "player_id").agg(
+        F.sum("n").alias("n"), F.sum("kills").alias("kills"), F.max("last").alias("last")))

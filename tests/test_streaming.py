@@ -81,6 +81,28 @@ def test_match_scores(spark):
         ("m", 3, 5, 9, late), ("n", 1, 0, 0, early)]
 
 
+def test_live_match_scores_survive_a_repeated_batch(spark, batches, tmp_path):
+    landing, sums, ckpt = (str(tmp_path / x) for x in ("landing", "sums", "ckpt"))
+
+    def catch_up():
+        AG.start_match_scores(IN.read_log_stream(spark, landing, 1), C.Rules(), sums, ckpt)\
+            .awaitTermination()
+        return sorted(AG.read_match_scores(spark, sums).collect())
+
+    for b in batches[:2]:
+        land(b, landing)
+    first_two = validate_log(batches[0].unionByName(batches[1]))
+    assert catch_up() == sorted(AG.match_scores(first_two).collect())
+    # Without its commit, the last batch runs again, as after a failure.
+    commits = tmp_path / "ckpt" / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+    land(batches[2], landing)
+    whole = validate_log(first_two.unionByName(batches[2]))
+    assert catch_up() == sorted(AG.match_scores(whole).collect())
+
+
 def test_counts_survive_a_restart(spark, batches, tmp_path):
     landing = str(tmp_path / "landing")
     kinds = {"hours": (AG.hourly_kill_counts, ["window_start", "operator_id"]),
@@ -107,6 +129,9 @@ def test_tables_without_valid_rows_read_as_empty(spark, batches, tmp_path, rows)
     found = IN.read_ingested(spark, table)
     assert found.count() == 0 and found.schema.names == C.MATCH_LOG_SCHEMA.names
     assert AG.match_scores(found).count() == 0
+    AG.start_match_scores(IN.read_log_stream(spark, landing), C.Rules(), str(tmp_path / "sums"),
+                          str(tmp_path / "sums-ckpt")).awaitTermination()
+    assert AG.read_match_scores(spark, str(tmp_path / "sums")).count() == 0
 
 
 @pytest.mark.parametrize("lines", ["", "not,a,log,row\n"])
