@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from killboard.session import checkpoint_root, scratch_dir
 
-#: Passes over all columns; the marginals then differ from their targets by well under 1%.
-ROUNDS = 8
+#: Raking ends once a pass over all columns changes no cell's share by more than this part of it.
+TOLERANCE = 1e-3
+#: Passes after which it ends in any case: some targets can't all be met by the cells there are.
+ROUNDS = 100
 SEED = 42
 
 
@@ -41,26 +43,31 @@ def tempered_shares(cells: DataFrame, column: str, power: float) -> DataFrame:
     return sums.withColumn("share", F.col("share") / F.sum("share").over(Window.partitionBy()))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS,
+         tolerance: float = TOLERANCE) -> DataFrame:
     """Shares of the mix for each cell.
 
     ``cells`` has one row per combination of values and its ``tokens``;
     ``targets`` gives for each column a table of its values (never null) and
     their ``share``. Adds ``share``, which sums to 1. Values without a target
-    get none, targets without tokens are left out. Each pass ends in a
-    checkpoint, which keeps the plan short.
+    get none, targets without tokens are left out. Passes are repeated until
+    the shares have settled. Each ends in a checkpoint, which keeps the plan short.
     """
     checkpoint_root(cells.sparkSession)
     out = cells.where("tokens > 0").withColumn("share", F.col("tokens").cast("double"))
     for column, target in targets.items():
         out = out.join(target.withColumnRenamed("share", f"to_{column}"), column)
     for _ in range(rounds):
+        out = out.withColumn("before", F.col("share"))
         for column in targets:
             out = out.withColumn("share", F.col("share") * F.col(f"to_{column}")
                                  / F.sum("share").over(Window.partitionBy(column)))
         out = out.checkpoint()
+        moved = F.abs(F.col("share") - F.col("before")) > tolerance * F.col("before")
+        if not out.agg(F.max(moved)).first()[0]:
+            break
     return (out.withColumn("share", F.col("share") / F.sum("share").over(Window.partitionBy()))
-            .drop(*(f"to_{c}" for c in targets)))
+            .drop("before", *(f"to_{c}" for c in targets)))
 
 
 def copies(doc_id: Column, probability: Column, seed: int = SEED) -> Column:

@@ -52,6 +52,18 @@ def test_the_mix_meets_every_marginal(spark):
         assert dict(map(tuple, sums)) == pytest.approx(want, abs=1e-3)
 
 
+def test_raking_goes_on_until_the_shares_settle(spark):
+    """Two columns that nearly always agree, so that each pass mends only a little."""
+    tokens = [("a", "x", 1_000_000), ("a", "y", 100), ("b", "x", 100), ("b", "y", 1_000_000)]
+    cells = spark.createDataFrame(tokens, "source string, lang string, tokens long")
+    share = lambda c, d: spark.createDataFrame(list(d.items()), f"{c} string, share double")
+    targets = {"source": share("source", {"a": 0.7, "b": 0.3}), "lang": share("lang", {"x": 0.4, "y": 0.6})}
+    off = lambda raked: abs(dict(map(tuple, raked.groupBy("source").agg(F.sum("share")).collect()))["a"] - 0.7)
+    assert off(mixture.rake(cells, targets, rounds=8)) > 0.05
+    assert off(mixture.rake(cells, targets)) < 0.001
+    assert mixture.rake(cells.limit(0), targets).count() == 0
+
+
 def test_documents_are_drawn_by_their_probability(spark):
     docs = spark.range(20_000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 10 > 0, "big").alias("source"),
