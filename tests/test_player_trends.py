@@ -100,6 +100,15 @@ def test_a_chain_of_links_is_one_group(spark):
     assert player_groups(matches_log(spark, few)).count() == 0
 
 
+def test_estimated_size_of_groups_does_not_grow_with_each_pass(spark):
+    names = random.Random(5).sample(range(100, 1000), 60)
+    chain = {f"p{name}": [f"m{j:03}" for j in range(i, i + 10)] for i, name in enumerate(names)}
+    groups = player_groups(matches_log(spark, chain))
+    assert {(r.group_id, r.group_size) for r in groups.collect()} == {(min(chain), 60)}
+    size = groups._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert size.bit_length() < 500
+
+
 @pytest.mark.parametrize("min_shared,min_overlap", [(5, 0.75), (2, 0.4), (1, 0.6)])
 def test_no_pair_of_regulars_is_missed(spark, min_shared, min_overlap):
     rng = random.Random(11)
