@@ -62,6 +62,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def keep_partitions_open(spark: SparkSession) -> None:
+    """From now on, let each writing task keep up to 32 partition folders open.
+
+    Else Spark sorts all rows by folder before it writes them, which spills
+    large tasks to disk. A task that meets more folders sorts only the rest.
+    The setting stays, since a running stream reads it for each micro-batch; a
+    number that the session already has is left alone.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    if int(spark.conf.get(key, "0")) == 0:
+        spark.conf.set(key, "32")
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/killboard-{purpose}-{uuid.uuid4().hex}"

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from killboard import config as C
 from killboard.functions import lines as LN
 from killboard.operators.validation import validate_log
+from killboard.session import keep_partitions_open
 
 
 def read_log_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
@@ -47,6 +48,7 @@ def _start(rows: DataFrame, table: str, checkpoint: str, available_now: bool,
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer
+    keep_partitions_open(rows.sparkSession)
     return writer.start(table)
 
 

@@ -10,6 +10,7 @@ from killboard.operators import synthetic as G
 from killboard.operators.validation import validate_log
 from killboard.plans import boards as B
 from killboard.sources import board_store as S
+from killboard.sources.files import date_folders_in_order
 from killboard.streaming import aggregates as AG
 from killboard.streaming import ingest as IN
 
@@ -142,3 +143,18 @@ def test_raw_files_without_valid_rows_read_as_empty(spark, tmp_path, lines):
     IN.start_raw_lines_ingest(IN.read_raw_lines_stream(spark, landing), C.Rules(), table, ckpt)\
         .awaitTermination()
     assert IN.read_ingested(spark, table, raw_lines=True).count() == 0
+
+
+def test_folders_are_streamed_by_name_and_written_unsorted(spark, tmp_path):
+    landing, seen = f"{tmp_path}/landing", []
+    for day in ("2024-10-03", "2024-10-01", "2024-10-02"):
+        rows = spark.createDataFrame([(None, None, 14, 1, dt.date.fromisoformat(day), None)], C.MATCH_LOG_SCHEMA)
+        rows.coalesce(1).write.parquet(f"{landing}/arrived={day}")
+    date_folders_in_order(spark, landing)
+    stream = IN.read_log_stream(spark, landing, 1)
+    (stream.writeStream.foreachBatch(lambda b, _: seen.extend(r.log_date.day for r in b.collect()))
+     .option("checkpointLocation", f"{tmp_path}/seen").trigger(availableNow=True).start().awaitTermination())
+    assert seen == [1, 2, 3]
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    IN.start_log_ingest(stream, C.Rules(), f"{tmp_path}/table", f"{tmp_path}/ingest").awaitTermination()
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 13
