@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from killboard import config as C
 from killboard.functions.text import double_text
+from killboard.session import keep_partitions_open
 from killboard.sources.files import rename_partition_files
 
 _LOG_CSV_COMMON = {
@@ -40,6 +41,7 @@ def write_log_csv(log: DataFrame, path: str, mode: str = "overwrite") -> None:
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
+    keep_partitions_open(log.sparkSession)
     (log.select(*C.LOG_COLUMNS, "log_date")
      .write.mode(mode).options(**_LOG_CSV_WRITE).partitionBy("log_date").csv(path))
 

@@ -105,3 +105,10 @@ def test_board_export_writes_one_headered_file_per_date(spark, tmp_path):
     assert sorted(lines[1:]) == ["14,m1,2.0", "24,m2,0.0005"]
     back = csv_files.read_daily_board_csvs(spark, str(out))
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_csv_export_keeps_date_folders_open_instead_of_sorting(spark, tmp_path):
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    log = spark.createDataFrame([], C.MATCH_LOG_SCHEMA)
+    csv_files.write_log_csv(log, f"{tmp_path}/csv")
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 13
