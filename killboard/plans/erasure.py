@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from killboard import config as C
 from killboard.operators.validation import validate_log
 from killboard.plans.boards import store_daily_boards
-from killboard.plans.ingest import write_log_table
+from killboard.session import keep_partitions_open, scratch_dir
 from killboard.sources.board_store import BoardStore
 
 
@@ -32,13 +32,19 @@ def erase_players(log: DataFrame, requests: DataFrame, rules: C.Rules, store: Bo
     other rows stay as they are, invalid and repeated ones too. ``path`` must
     be a new folder: the old log is left for its owner to delete. Dates that
     lost rows get both boards anew from what is left; boards of other dates
-    aren't touched. With the same requests again, nothing changes.
+    aren't touched. With the same requests again, nothing changes. The requests
+    are stored first: Spark then sees how few they are and need not shuffle the
+    log to match them, and the kept rows stay in the files' order.
     """
-    asked = requests.select(_plain_id("player_id").alias("asked")).where("asked is not null").distinct()
+    spark, at = log.sparkSession, scratch_dir(log.sparkSession, "erasure-requests")
+    (requests.select(_plain_id("player_id").alias("asked")).where("asked is not null").distinct()
+     .write.parquet(at))
+    asked = spark.read.schema("asked string").parquet(at)
     owner = _plain_id("player_id") == F.col("asked")
     days = [r.log_date for r in log.join(asked, owner, "left_semi").select("log_date").distinct().collect()]
-    write_log_table(log.join(asked, owner, "left_anti"), path, "errorifexists")
-    kept = read_kept_log(log.sparkSession, path)
+    keep_partitions_open(spark)
+    log.join(asked, owner, "left_anti").write.partitionBy("log_date").parquet(path)
+    kept = read_kept_log(spark, path)
     if days:
         store_daily_boards(store, validate_log(kept.where(F.col("log_date").isin(days)), rules), days)
     return kept

@@ -149,3 +149,20 @@ def test_erasure_mends_only_the_dates_it_touches(spark, tmp_path):
     again = erase_players(kept, requests, rules, store, str(tmp_path / "second"))
     assert sorted(map(tuple, again.collect()), key=str) == sorted(others, key=str)
     assert boards() == after
+
+
+def test_requests_for_erasure_are_read_once(spark, tmp_path):
+    reads = tmp_path / "reads"
+    reads.mkdir()
+
+    def noted(parts):
+        for i, part in enumerate(parts):
+            (reads / f"{random.SystemRandom().random()}-{i}").touch()
+            yield part
+    asked, other = (f"{c * 8}-0000-4000-8000-{c * 12}" for c in "ab")
+    log = spark.createDataFrame([(p, asked, 14, 3, day(1), NOON) for p in (asked, other)], C.MATCH_LOG_SCHEMA)
+    requests = spark.createDataFrame([(asked,)], "player_id string").coalesce(1).mapInArrow(
+        noted, "player_id string")
+    kept = erase_players(log, requests, C.Rules(), BoardStore(spark, f"{tmp_path}/store"), f"{tmp_path}/log")
+    assert [r.player_id for r in kept.collect()] == [other]
+    assert len(list(reads.iterdir())) == 1
