@@ -40,29 +40,32 @@ def parse_lines(lines: DataFrame, line_col: str = "line",
                 file_col: str = "file_name") -> DataFrame:
     """Add ``log_date``, ``blank``, ``n_fields`` and the four log fields to each line.
 
-    The fields are unquoted together by one ``transform`` over the split
-    line, which keeps each later reference to a field a small expression.
+    The fields come out of ``inline``, so a filter on them runs after the
+    parsing. On plain columns Spark would move it before the parsing and work
+    out each field anew wherever the filter names it.
     Numbers stay ``BIGINT`` here so that out-of-range values are seen and
     rejected by the rules rather than overflowing a narrower type.
     """
     text = F.regexp_replace(F.col(line_col), "\r\\z", "")
-    closed_removed = F.regexp_replace(text, r'(^|,)(?:"[^"]*+")++', "$1")
-    n_fields = F.when(closed_removed.rlike('(^|,)"'), 0).otherwise(
-        F.size(F.split(closed_removed, ",", -1)))
+    closed_removed = F.when(text.contains('"'), F.regexp_replace(text, r'(^|,)(?:"[^"]*+")++', "$1")) \
+        .otherwise(text)
+    n_fields = F.when(F.col("_closed").rlike('(^|,)"'), 0).otherwise(
+        F.size(F.split("_closed", ",", -1)))
     unquoted = F.transform(
         F.split(text, ",", 5),
-        lambda f: F.nullif(F.regexp_replace(f, r'^"(.*)"\z', "$1"), F.lit("")))
+        lambda f: F.nullif(F.when(f.startswith('"'), F.regexp_replace(f, r'^"(.*)"\z', "$1"))
+                           .otherwise(f), F.lit("")))
     parsed = (lines
-              .withColumn("blank", F.col(line_col).rlike("^\r?\\z"))
-              .withColumn("n_fields", F.when(F.col("blank"), 0).otherwise(n_fields))
-              .withColumn("_f", F.when(F.col("n_fields") >= 4, unquoted))
-              .withColumn("log_date", log_date_from_file_name(F.col(file_col))))
-    return (parsed
-            .withColumn("player_id", F.get("_f", 0))
-            .withColumn("match_id", F.get("_f", 1))
-            .withColumn("operator_id", _number(F.get("_f", 2)))
-            .withColumn("nb_kills", _number(F.get("_f", 3)))
-            .drop("_f"))
+              .withColumn("log_date", log_date_from_file_name(F.col(file_col)))
+              .withColumn("_blank", F.col(line_col).rlike("^\r?\\z"))
+              .withColumn("_closed", closed_removed)
+              .withColumn("_n", F.when(F.col("_blank"), 0).otherwise(n_fields))
+              .withColumn("_f", F.when(F.col("_n") >= 4, unquoted)))
+    fields = F.struct(F.col("_blank").alias("blank"), F.col("_n").alias("n_fields"),
+                      F.get("_f", 0).alias("player_id"), F.get("_f", 1).alias("match_id"),
+                      _number(F.get("_f", 2)).alias("operator_id"),
+                      _number(F.get("_f", 3)).alias("nb_kills"))
+    return parsed.select(*lines.columns, "log_date", F.inline(F.array(fields)))
 
 
 def reject_reason(rules: Rules = Rules()) -> Column:

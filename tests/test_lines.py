@@ -69,3 +69,10 @@ def test_parsing_is_the_same_from_files_on_disk(spark, tmp_path):
     from_files = LN.valid_log_rows(LN.parse_lines(read_raw_log_files(spark, str(folder))))
     from_table = LN.valid_log_rows(LN.parse_lines(_lines(spark)))
     assert sorted(from_files.collect()) == sorted(from_table.collect())
+
+
+def test_a_line_is_parsed_before_it_is_filtered(spark):
+    parsed = LN.parse_lines(_lines(spark))
+    for rows in (LN.valid_log_rows(parsed), parsed.where(LN.reject_reason().isNotNull())):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "Filter" in plan.split("Generate")[0] and "Filter" not in plan.split("Generate")[1]
