@@ -14,21 +14,24 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def date_folders_in_order(spark: SparkSession, path: str) -> None:
+def date_folders_in_order(spark: SparkSession, path: str) -> int:
     """Set the files' times so that a stream reads the folders under ``path`` by name.
 
     Each folder's files are a second later than those of the folder before; the
     last ones keep about the time of the call. The caller wrote all of them.
+    Returns the number of files.
     """
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     top = hpath(path)
     fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     folders = sorted((s.getPath() for s in fs.listStatus(top) if s.isDirectory()),
                      key=lambda p: p.getName())
-    now = int(time.time() * 1000)
+    now, n_files = int(time.time() * 1000), 0
     for i, folder in enumerate(reversed(folders)):
         for file in fs.listStatus(folder):
             fs.setTimes(file.getPath(), now - 1000 * i, -1)
+            n_files += 1
+    return n_files
 
 
 def rename_partition_files(spark: SparkSession, staged: str, column: str, target: str,
