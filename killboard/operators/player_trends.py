@@ -78,11 +78,14 @@ def player_form_changes(valid: DataFrame) -> DataFrame:
     the squared difference of the means; the earliest of equally strong splits
     is taken. Players whose rows all have the same time have none. A player's
     rows are summed by instant and hour. Sums over the hours before are put in
-    order per player, those within an hour per player and hour.
+    order per player, those within an hour per player and hour, where one
+    shuffle has already put the rows.
     """
     at = F.unix_micros("received_at")
-    instants = (valid.groupBy("player_id", (at - F.pmod(at, F.lit(MICROS_PER_HOUR))).alias("hour"),
-                              "received_at")
+    instants = (valid.select("player_id", (at - F.pmod(at, F.lit(MICROS_PER_HOUR))).alias("hour"),
+                             "received_at", "nb_kills")
+                .repartition("player_id", "hour")
+                .groupBy("player_id", "hour", "received_at")
                 .agg(F.count("*").alias("n"), F.sum("nb_kills").alias("kills")))
     earlier = (Window.partitionBy("player_id").orderBy("hour")
                .rowsBetween(Window.unboundedPreceding, -1))

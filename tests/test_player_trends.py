@@ -166,3 +166,13 @@ def test_requests_for_erasure_are_read_once(spark, tmp_path):
     kept = erase_players(log, requests, C.Rules(), BoardStore(spark, f"{tmp_path}/store"), f"{tmp_path}/log")
     assert [r.player_id for r in kept.collect()] == [other]
     assert len(list(reads.iterdir())) == 1
+
+
+def test_form_changes_shuffle_the_rows_once_for_all_steps(spark):
+    rows = spark.range(10).selectExpr("string(id % 2) player_id", "timestamp_seconds(id) received_at",
+                                      "smallint(id % 5) nb_kills")
+    plan = T.player_form_changes(rows)._jdf.queryExecution().executedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(plan) if "Window" in line and "received_at" in line)
+    depth = plan[at].index("Window")
+    below = [line for line in plan[at + 1:at + 12] if "Exchange" in line and line.index("Exchange") > depth]
+    assert len(below) == 1
