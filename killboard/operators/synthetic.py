@@ -19,6 +19,8 @@ from killboard import config as C
 from killboard.functions.text import keyed_uuid_v4
 
 _MANTISSA = (1 << 53) - 1
+# Distinct rows that a range of hashes holds at most, on average.
+ROWS_PER_BUCKET = 8192
 # Ranges of hashes that are counted to find the last row to damage.
 _CUT_RANGES = 4096
 
@@ -47,7 +49,7 @@ def hash_int(seed: int, purpose: str, n: int, *parts: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), *parts), F.lit(n))
 
 
-def bucket_count(n_rows: int, rows_per_bucket: int = 8192) -> int:
+def bucket_count(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Buckets for a permutation of ``n_rows`` rows: a power of two from 64 to 2^20.
 
     About ``rows_per_bucket`` rows land in each bucket, so a bucket's
@@ -79,36 +81,39 @@ def permutation_positions(df: DataFrame, seed: int, buckets: int | None = None,
     which follows the row count (counted here unless given), changes
     nothing: new rows move old ones back but never reorder them.  Steps:
 
-    1. Identical rows are counted once with their number of copies; the
-       partial aggregation collapses a large group of copies before the
-       exchange.
-    2. Per bucket, a running sum of copies gives each distinct row its
-       first position within the bucket (one exchange on the bucket; rows
-       spread evenly since distinct rows hash evenly).
-    3. Bucket offsets come from a running sum over the per-bucket totals,
-       at most 2^20 rows, joined back as a broadcast of that bounded size.
-    4. Each distinct row expands into its copies.  Rows with more than
+    1. Rows are counted per bucket. A running sum over these counts, at most
+       2^20, gives each bucket's first position; it is joined back as a
+       broadcast of that bounded size.
+    2. Rows are shuffled once, by bucket, and numbered there.  Identical rows
+       take neighbouring positions in any order.
+    3. Distinct rows hash evenly, so a bucket of more than 4 ``chunk`` rows
+       holds large groups of copies.  Its rows are first counted with their
+       number of copies; the partial aggregation collapses these before the
+       exchange, and a running sum of copies gives first positions.
+    4. Such rows expand into their copies again.  Rows with more than
        ``chunk`` copies expand into chunks first and are redistributed,
        so a hot group of copies is generated by many tasks.
     """
     cols = df.columns
     if buckets is None:
         buckets = bucket_count(df.count() if n_rows is None else n_rows)
-    distinct = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-                .withColumn("_h", order_hash(seed, cols))
-                .withColumn("_bucket", hash_range(F.col("_h"), buckets)))
-    w = (Window.partitionBy("_bucket").orderBy("_h", *cols)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = distinct.withColumn("_start", F.sum("_copies").over(w) - F.col("_copies"))
-    totals = distinct.groupBy("_bucket").agg(F.sum("_copies").alias("_n"))
-    offsets = totals.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket")
-                          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-         - F.col("_n")).alias("_offset"))
-    starts = (within.join(F.broadcast(offsets), "_bucket")
-              .withColumn("_first", F.col("_offset") + F.col("_start")))
-
+    rows = (df.withColumn("_h", order_hash(seed, cols))
+            .withColumn("_bucket", hash_range(F.col("_h"), buckets)))
+    before = (Window.orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    offsets = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_bucket", (F.sum("_n").over(before) - F.col("_n")).alias("_offset"),
+        (F.col("_n") > 4 * chunk).alias("_crowded"))
+    placed = rows.join(F.broadcast(offsets), "_bucket").drop("_bucket")
+    order = Window.partitionBy("_offset").orderBy("_h", *cols)
+    numbered = placed.where(~F.col("_crowded")).select(
+        (F.col("_offset") + F.row_number().over(order) - 1).alias("position"), *cols)
+
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = (placed.where("_crowded").groupBy("_offset", "_h", *cols)
+              .agg(F.count(F.lit(1)).alias("_copies"))
+              .withColumn("_first", F.col("_offset") + F.sum("_copies").over(so_far)
+                          - F.col("_copies")))
     small = (starts.where(F.col("_copies") <= chunk)
              .withColumn("_k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1))))
     n_chunks = F.ceil(F.col("_copies") / F.lit(chunk)).cast("long")
@@ -118,8 +123,9 @@ def permutation_positions(df: DataFrame, seed: int, buckets: int | None = None,
              .withColumn("_k", F.explode(F.sequence(
                  F.col("_c") * chunk,
                  F.least(F.col("_copies"), (F.col("_c") + 1) * chunk) - 1))))
-    return (small.unionByName(large.drop("_c"))
-            .select((F.col("_first") + F.col("_k")).alias("position"), *cols))
+    copied = (small.unionByName(large.drop("_c"))
+              .select((F.col("_first") + F.col("_k")).alias("position"), *cols))
+    return numbered.unionByName(copied)
 
 
 def shuffle_log(log: DataFrame, seed: int = 42) -> DataFrame:

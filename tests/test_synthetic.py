@@ -188,3 +188,12 @@ def test_copies_of_one_row_are_damaged_one_by_one(spark):
     kinds = G.inject_corruption(row.drop("copy"), 0.5).groupBy("kind").count().collect()
     counts = {r.kind: r["count"] for r in kinds}
     assert counts.pop(None) == 2500 and sum(counts.values()) == 2500 and min(counts.values()) > 200
+
+
+def test_ordinary_rows_are_shuffled_once(small_log, capsys):
+    G.permutation_positions(small_log, seed=11).explain()
+    plan = capsys.readouterr().out
+    ordinary = plan[plan.index("Union"):].split("\n   :- ")[1]
+    keys = [line for line in ordinary.splitlines() if "hashpartitioning" in line]
+    assert any("_offset" in line for line in keys)
+    assert not any("player_id" in line for line in keys)
