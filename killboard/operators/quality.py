@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from killboard.config import Rules
 from killboard.functions import validation as V
+from killboard.operators.synthetic import ROWS_PER_BUCKET, bucket_count, hash_range, order_hash
 
 ROW_FIELDS = ("player_id", "match_id", "operator_id", "nb_kills", "log_date", "received_at")
+# Rows that one task groups at most, about.
+_ROWS_PER_TASK = 1_000_000
 
 
 def invalid_rows_by_kind(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -28,11 +31,25 @@ def invalid_rows_by_kind(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def distinct_rows(raw: DataFrame) -> DataFrame:
     """Each distinct row of the log with its number of copies.
 
-    Grouping keeps nulls equal to nulls.  Partial aggregation collapses the
-    copies of a row inside each task before the exchange, so even a group
-    of copies holding a large share of the log moves as a few rows.
+    Grouping keeps nulls equal to nulls.  Rows are dealt out by ranges of
+    their hashes and grouped afterwards, in tasks of bounded size: a task that
+    groups them where it reads them would keep nearly all its rows in memory.
+    Only ranges with far more rows than others, which hold large groups of
+    copies, are grouped before the exchange as well, so even a group of copies
+    holding a large share of the log moves as a few rows.
     """
-    return raw.groupBy(*ROW_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    n_rows = raw.count()
+    rows = raw.select(*ROW_FIELDS, hash_range(order_hash(0, ROW_FIELDS), bucket_count(n_rows))
+                      .alias("_bucket"))
+    crowded = F.broadcast(rows.groupBy("_bucket").count()
+                          .where(F.col("count") > 2 * ROWS_PER_BUCKET).select("_bucket"))
+    tasks = n_rows // _ROWS_PER_TASK
+    more = tasks > int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (rows.join(crowded, "_bucket", "left_anti")
+             .repartition(*([tasks] if more else []), "_bucket"))
+    copies = F.count(F.lit(1)).alias("copies")
+    return (dealt.groupBy("_bucket", *ROW_FIELDS).agg(copies).drop("_bucket").unionByName(
+        rows.join(crowded, "_bucket", "left_semi").groupBy(*ROW_FIELDS).agg(copies)))
 
 
 def duplicate_rows_by_match(raw: DataFrame) -> DataFrame:
@@ -47,14 +64,13 @@ def duplicate_rows_by_match(raw: DataFrame) -> DataFrame:
 def daily_ingest_quality(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One quality row per daily file: raw, valid, invalid, repeats, distinct ids."""
     valid = V.is_valid(rules)
-    per_day = distinct_rows(raw).withColumn("_valid", valid).groupBy("log_date").agg(
-        F.sum("copies").cast("long").alias("raw_rows"),
-        F.sum(F.when(F.col("_valid"), F.col("copies")).otherwise(0)).cast("long")
-        .alias("valid_rows"),
-        F.count(F.lit(1)).alias("n_distinct"),
-        F.count_distinct(F.when(F.col("_valid"), F.col("match_id"))).alias("n_matches"),
-        F.count_distinct(F.when(F.col("_valid"), F.col("player_id"))).alias("n_players"))
-    return per_day.select(
+    per_day = raw.groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.count_if(valid).alias("valid_rows"),
+        F.count_distinct(F.when(valid, F.col("match_id"))).alias("n_matches"),
+        F.count_distinct(F.when(valid, F.col("player_id"))).alias("n_players"))
+    distinct = distinct_rows(raw).groupBy(F.col("log_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_distinct"))
+    return per_day.join(distinct, F.col("log_date").eqNullSafe(F.col("day"))).select(
         "log_date", "raw_rows", "valid_rows",
         (F.col("raw_rows") - F.col("valid_rows")).alias("invalid_rows"),
         (F.col("raw_rows") - F.col("n_distinct")).alias("extra_copies"),
