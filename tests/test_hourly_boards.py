@@ -29,3 +29,18 @@ def test_an_empty_batch_changes_nothing(spark, data_dir, tmp_path):
     H.create_store(spark, str(tmp_path / "store"))
     H.add_batch(load_valid_log(spark, f"{data_dir}/sf0.001").limit(0), str(tmp_path / "store"))
     assert H.read_boards(spark, str(tmp_path / "store")).count() == 0
+
+
+def test_a_batch_works_out_its_totals_once(spark, data_dir, tmp_path):
+    log, reads = load_valid_log(spark, f"{data_dir}/sf0.001").limit(500).localCheckpoint(), \
+        spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    H.create_store(spark, str(tmp_path / "store"))
+    H.add_batch(log.mapInArrow(counted, log.schema), str(tmp_path / "store"))
+    # Hours are looked up five times and each board adds up the rows once.
+    assert reads.value <= 7 * 500, reads.value / 500
