@@ -40,15 +40,19 @@ def tune_bands(similarity: float, recall: float, rows: int = 4) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows))
 
 
-def min_hash_keys(hashes: np.ndarray, bands: int, rows: int = 4) -> np.ndarray:
-    """One key for each band: its number and the set's minima under its hash functions."""
-    salt = mix(np.arange(1, bands * rows + 1, dtype=np.uint64))[:, None]
-    least = np.min([((hashes[i:i + 4096] ^ salt) * (salt | np.uint64(1))).min(1)
-                    for i in range(0, len(hashes), 4096)], axis=0).reshape(bands, rows)
-    out = np.arange(bands, dtype=np.uint64)
-    for column in least.T:
-        out = mix(out * np.uint64(31) + column)
-    return out
+def min_hash_keys(sets: list[np.ndarray], bands: int, rows: int = 4) -> list[np.ndarray]:
+    """Each set's keys, one for each band: its number and the set's minima under its hash functions.
+
+    All sets are hashed together, since most paragraphs are short.
+    """
+    hashes, first = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
+    salts = mix(np.arange(1, bands * rows + 1, dtype=np.uint64))
+    least = np.stack([np.minimum.reduceat((hashes ^ salt) * (salt | np.uint64(1)), first)
+                      for salt in salts]).reshape(bands, rows, len(sets))
+    out = np.arange(bands, dtype=np.uint64)[:, None]
+    for i in range(rows):
+        out = mix(out * np.uint64(31) + least[:, i])
+    return list(np.ascontiguousarray(out.T))
 
 
 def _paragraphs(text: str, min_words: int):

@@ -79,12 +79,12 @@ class Pieces:
     """How texts become sets.
 
     ``cut`` yields (start, end, words) for each piece of a text, ``keys``
-    gives a set's keys, ``shingle`` is the number of words in a shingle, and
+    gives the keys of each of several sets, ``shingle`` is the number of words in a shingle, and
     two sets are linked if their Jaccard similarity is ``percent`` or more.
     """
 
     cut: Callable[[str], Iterable[tuple[int, int, list[bytes]]]]
-    keys: Callable[[np.ndarray], np.ndarray]
+    keys: Callable[[list[np.ndarray]], list[np.ndarray]]
     shingle: int
     percent: int
 
@@ -125,22 +125,25 @@ def cut_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
             texts = batch.column("text").to_pylist()
             for a, b in slices(texts):
                 ids = batch.column("doc_id").slice(a, b - a).to_pylist()
-                rows = []
+                rows, new = [], {}
                 for doc, text in zip(ids, texts[a:b], strict=True):
                     for start, end, words in pieces.cut(text or ""):
                         h = shingles(words)
                         if not len(h):
-                            rows.append((doc, start, end, 0, 0, None, None, None))
+                            rows.append((doc, start, end, 0, 0, None))
                             continue
                         set_id = int(np.int64(xxhash.xxh3_64_intdigest(h.tobytes()) - (1 << 63)))
-                        new = set_id not in seen
-                        seen.add(set_id)
-                        rows.append((doc, start, end, len(words), len(h), set_id,
-                                     _sketch(h) if new else None,
-                                     pieces.keys(h).view(np.int64) if new else None))
+                        if set_id not in seen:
+                            seen.add(set_id)
+                            new[len(rows)] = h
+                        rows.append((doc, start, end, len(words), len(h), set_id))
                 if rows:
+                    sketches, keys = [None] * len(rows), [None] * len(rows)
+                    for i, k in zip(new, pieces.keys([*new.values()]) if new else (), strict=True):
+                        sketches[i], keys[i] = _sketch(new[i]), k.view(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, f.type) for c, f in zip(zip(*rows), arrow, strict=True)],
+                        [pa.array(c, f.type)
+                         for c, f in zip([*zip(*rows), sketches, keys], arrow, strict=True)],
                         schema=arrow)
 
     return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(run, kind)

@@ -89,6 +89,10 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def _signatures_of_each(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    return [signatures(h, percent) for h in sets]
+
+
 def _whole(text: str):
     """A text as one piece: its words between ASCII blanks, with A-Z in lower case."""
     return [(0, len(text), text.encode("utf-8", "surrogatepass").lower().split())]
@@ -105,7 +109,7 @@ def group_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     and texts without words have no shingles and are linked with nothing.
     """
     spark = docs.sparkSession
-    pieces = Pieces(_whole, partial(signatures, percent=percent), shingle, percent)
+    pieces = Pieces(_whole, partial(_signatures_of_each, percent=percent), shingle, percent)
     at = scratch_dir(spark, "near-copies")
     cut_texts(docs, pieces).write.parquet(f"{at}/units")
     units = spark.read.parquet(f"{at}/units")

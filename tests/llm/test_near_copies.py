@@ -209,3 +209,12 @@ def test_vector_links_equal_those_of_all_pairs(spark):
 def test_no_vectors_have_no_links(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert cap_filters.link_vectors(empty).count() == 0
+
+
+def test_sets_hashed_together_keep_their_own_keys():
+    rng = np.random.default_rng(3)
+    sets = [rng.integers(0, 2 ** 64, n, np.uint64) for n in (1, 40, 5_000, 7)]
+    together = repeated_passages.min_hash_keys([*sets, sets[1]], 11)
+    alone = [repeated_passages.min_hash_keys([h], 11)[0] for h in sets]
+    assert [k.tolist() for k in together] == [k.tolist() for k in [*alone, alone[1]]]
+    assert len({k for keys in alone for k in keys.tolist()}) == 44
