@@ -20,8 +20,10 @@ step makes more rows than a group has members, for each block that it fills.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -38,6 +40,8 @@ from killboard.session import scratch_dir
 
 #: Members of a group that are compared at once; larger groups are dealt out in blocks.
 BLOCK, BLOCK_BYTES = 1_000, 32_000_000
+#: About so many keys are gathered in a task; more are dealt out to further tasks.
+TASK_KEYS = 500_000
 _BITMAP_BITS = 1 << 24
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -149,6 +153,19 @@ def cut_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
     return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(run, kind)
 
 
+def _keys_by_task(units: DataFrame) -> DataFrame:
+    """Each set's keys (set_id, key), in tasks of about ``TASK_KEYS`` keys.
+
+    Tasks combine equal keys before they shuffle them. Most keys are unlike, so
+    the memory for that follows the keys of a task, a few hundred for each text.
+    """
+    units = units.where("keys is not null").select("set_id", "keys")
+    n_keys = units.agg(F.sum(F.size("keys"))).first()[0] or 0
+    n = max(1, math.ceil(n_keys / TASK_KEYS / max(1, units.rdd.getNumPartitions())))
+    keyed = units.select("set_id", F.explode("keys").alias("key"))
+    return reduce(DataFrame.union, [keyed.where(F.pmod("key", F.lit(n)) == i) for i in range(n)])
+
+
 def _maybe_listed(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is in ``ids`` (one column of that name), and a few others.
 
@@ -347,7 +364,7 @@ def join_sets(docs: DataFrame, units: DataFrame, pieces: Pieces) -> DataFrame:
                                     ["a_hashes", "b_hashes"]), name)
 
     keyed = units.where("keys is not null").select("set_id", F.explode("keys").alias("key"))
-    groups = stored(keyed.groupBy("key")
+    groups = stored(_keys_by_task(units).groupBy("key")
                     .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
                     .where("low < high").select("key", "low"), "groups")
     shared = stored(_maybe_listed(keyed, groups.select("key"), "key").distinct()

@@ -218,3 +218,16 @@ def test_sets_hashed_together_keep_their_own_keys():
     alone = [repeated_passages.min_hash_keys([h], 11)[0] for h in sets]
     assert [k.tolist() for k in together] == [k.tolist() for k in [*alone, alone[1]]]
     assert len({k for keys in alone for k in keys.tolist()}) == 44
+
+
+def test_a_task_gathers_few_keys_however_many_its_sets_have(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(set_links, "TASK_KEYS", 1_000)
+    spark.range(0, 60, 1, 1).selectExpr(
+        "id as set_id", "if(id < 50, transform(sequence(1, 100), i -> xxhash64(id, i)), null) as keys"
+    ).write.parquet(f"{tmp_path}/units")
+    units = spark.read.parquet(f"{tmp_path}/units")
+    found = set_links._keys_by_task(units)
+    tasks = found.selectExpr("spark_partition_id() as task").groupBy("task").count().collect()
+    assert sum(t["count"] for t in tasks) == 5_000 and max(t["count"] for t in tasks) < 1_500
+    want = units.selectExpr("set_id", "explode(keys) as key")
+    assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
